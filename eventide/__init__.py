@@ -13,3 +13,11 @@ Structured Streaming and MLlib. The packages are:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (grouped pandas folds) are shipped by value,
+# so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

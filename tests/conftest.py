@@ -50,7 +50,7 @@ def duck(base: str, sql: str) -> pd.DataFrame:
         p = os.path.join(base, f"{t}.parquet")
         if os.path.exists(p):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con.execute(sql).fetch_arrow_table().to_pandas()
+    return con.sql(sql).to_arrow_table().to_pandas()
 
 
 def _norm(v):

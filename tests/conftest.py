@@ -69,16 +69,16 @@ def _norm(v):
         return str(v.normalize()) if v == v else None
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+        return tuple((k, _norm(x)) for k, x in v.items())
     if isinstance(v, bytes | bytearray):
         return bytes(v).hex()
     if isinstance(v, np.generic):
         return _norm(v.item())
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
     return v
 
 

@@ -187,32 +187,3 @@ def flatten_nested_orders(raw_json: DataFrame, col: str = "value") -> DataFrame:
         .when(F.col("order_time").isNull(), F.lit("missing order_time"))
     )
     return flat.withColumn("reject_reason", reason).drop("raw")
-
-
-def nested_order_messages(orders: DataFrame, pays: DataFrame) -> DataFrame:
-    """Builds one nested JSON message per order from the action log: the order with its
-    first payment as the nested item (null when unpaid), as an upstream system sends."""
-    first_pay = pays.groupBy("order_id").agg(F.min_by(F.struct("action_id", "ts"), F.struct("ts", "action_id")).alias("p"))
-    j = orders.join(first_pay, "order_id", "left")
-    item = F.when(
-        F.col("p").isNotNull(),
-        F.struct(
-            F.col("p.action_id").cast("string").alias("order_item_id"),
-            F.lit(None).cast("decimal(18,2)").alias("price"),
-            F.struct(F.col("user_id").alias("link_id"), F.lit(None).cast("decimal(18,2)").alias("price")).alias(
-                "item_link_ids"
-            ),
-        ),
-    )
-    msg = F.struct(
-        F.col("order_id").alias("transaction_id"),
-        F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX").alias("order_time"),
-        item.alias("order_items"),
-    )
-    return j.select(F.to_json(msg).alias("value"))
-
-
-def nested_order_flatten(spark: SparkSession, base: str) -> DataFrame:
-    """Nested order messages, derived from the order log, flattened to an order table."""
-    orders, pays = _actions(spark, base)
-    return flatten_nested_orders(nested_order_messages(orders, pays))

@@ -4,9 +4,11 @@ click learner and its quality metrics.
 
 Models are fitted on Spark; only model summaries (centres, means, deviations) reach the
 driver. Click features: eight numeric fields standardised with the whole table's mean
-and sample deviation, and nineteen fields hashed into 30,000 slots the way MLlib's
-``FeatureHasher`` hashes them (``name=value`` for categorical fields, the field name for
-numeric ones, Murmur3 with seed 42, summed on collisions).
+and sample deviation, and nineteen fields hashed into 30,000 slots (``name=value`` for
+categorical fields with value 1, the field name for numeric ones with the scaled value,
+summed on collisions). The slot arrays use Spark SQL's Murmur3 hash; model vectors use
+MLlib's ``FeatureHasher`` over the same fields and values, whose Murmur3 variant places
+some names in other slots.
 """
 
 from __future__ import annotations
@@ -416,9 +418,15 @@ def ftrl_replay(entries: DataFrame, batches: list[str], state: DataFrame | None
     spark = entries.sparkSession
     if state is None:
         state = spark.createDataFrame([], "slot INT, z DOUBLE, n DOUBLE")
-    for b in batches:
-        batch = entries.where(F.col("dt").startswith(b)).select("impression_id", "click", "slot", "value")
-        state = ftrl_step(state, batch).checkpoint(eager=True)
+    # The hashed entries are read once per mini-batch; keep them instead of re-deriving.
+    entries = entries.select("impression_id", "dt", "click", "slot", "value").persist()
+    try:
+        for b in batches:
+            batch = entries.where(F.col("dt").startswith(b)).drop("dt")
+            state = ftrl_step(state, batch).coalesce(entries.sparkSession.sparkContext.defaultParallelism)
+            state = state.checkpoint(eager=True)
+    finally:
+        entries.unpersist()
     return state.withColumn("w", ftrl_weight(F.col("z"), F.col("n")))
 
 

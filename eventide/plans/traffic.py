@@ -388,7 +388,8 @@ routed AS (
   FROM kept)
 SELECT arrival_id, user_id, window_start, route,
        CASE WHEN route = 'on_time'
-            THEN sum(CASE WHEN route = 'on_time' THEN 1 ELSE 0 END) OVER (PARTITION BY user_id, window_start)
+            THEN CAST(sum(CASE WHEN route = 'on_time' THEN 1 ELSE 0 END) OVER (PARTITION BY user_id, window_start)
+                      AS BIGINT)
        END AS on_time_count
 FROM routed
 """

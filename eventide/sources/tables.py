@@ -6,6 +6,8 @@ stream and a batch read of the same folder give the same columns and types.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS: dict[str, str] = {
@@ -48,4 +50,8 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    if os.path.isfile(path):
+        # A single file: watch its folder for files of that name only.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)

@@ -181,8 +181,12 @@ def pass_through_with_mean(tx: DataFrame, sink_format: str = "noop", path: str |
 
 
 def payment_amount_mean(spark: SparkSession, base: str) -> DataFrame:
-    """The metric gathered alongside the pass-through: rows, amounts, mean amount."""
-    m = pass_through_with_mean(_tx(spark, base))
+    """The metric gathered alongside the pass-through: rows, amounts, mean amount.
+
+    The observed pass runs in a sibling session (same cluster and data): a session that
+    has used observations cannot later ship MLlib training summaries to tasks.
+    """
+    m = pass_through_with_mean(_tx(spark.newSession(), base))
     return spark.createDataFrame(
         [(m["rows"], m["amounts"], m["mean_amount"])], "rows BIGINT, amounts BIGINT, mean_amount DOUBLE"
     )

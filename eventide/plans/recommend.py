@@ -469,7 +469,11 @@ def rerank(ratings: DataFrame, sim: DataFrame, n: int = 10) -> DataFrame:
         "user_id", "product_id", "rated_at", "candidate_id",
         (F.col("m") + F.log(1 + F.col("high").cast("double")) - F.log(1 + F.col("low").cast("double"))).alias("score"),
     )
-    w = Window.partitionBy("user_id", "product_id", "rated_at").orderBy(F.col("score").desc(), "candidate_id")
+    # Scores equal in exact arithmetic can differ in the last bits depending on summation
+    # order; ranking on the score rounded to 1e-9 breaks such ties by candidate id.
+    w = Window.partitionBy("user_id", "product_id", "rated_at").orderBy(
+        F.round("score", 9).desc(), "candidate_id"
+    )
     ranked = scored.withColumn("new_rank", F.row_number().over(w).cast("int"))
     copies = ratings.groupBy("user_id", "product_id", "rated_at").agg(F.count(F.lit(1)).alias("m"))
     return ranked.join(copies, ["user_id", "product_id", "rated_at"]).select(
@@ -482,3 +486,31 @@ def rerank_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Re-scored and re-ranked candidates of every incoming rating."""
     r = _ratings(spark, base)
     return rerank(r, similarity_table(r))
+
+
+RERANK_CANDIDATES_SQL = """
+WITH p AS (SELECT DISTINCT user_id, product_id FROM ratings),
+n AS (SELECT product_id, count(*) AS n FROM p GROUP BY 1),
+co AS (SELECT a.product_id AS i, b.product_id AS j, count(*) AS co_users
+       FROM p a JOIN p b ON a.user_id = b.user_id AND a.product_id <> b.product_id GROUP BY 1, 2),
+s AS (SELECT co.i, co.j, co.co_users / sqrt(CAST(ni.n AS DOUBLE) * nj.n) AS sim
+      FROM co JOIN n ni ON ni.product_id = co.i JOIN n nj ON nj.product_id = co.j),
+c AS (SELECT r.user_id, r.product_id, r.rated_at, s.j AS candidate_id,
+             row_number() OVER (PARTITION BY r.user_id, r.product_id, r.rated_at ORDER BY s.sim DESC, s.j) AS rank
+      FROM (SELECT DISTINCT user_id, product_id, rated_at FROM ratings) r JOIN s ON s.i = r.product_id
+      WHERE NOT EXISTS (SELECT 1 FROM ratings h WHERE h.user_id = r.user_id AND h.product_id = s.j
+                          AND h.rated_at <= r.rated_at)),
+h AS (SELECT user_id, product_id AS p, rated_at AS t, score FROM ratings WHERE score IS NOT NULL),
+sc AS (
+  SELECT c.user_id, c.product_id, c.rated_at, c.candidate_id,
+         avg(h.score * coalesce(s.sim, 0.0)) + ln(1 + count(*) FILTER (WHERE h.score > 3))
+           - ln(1 + count(*) FILTER (WHERE h.score <= 3)) AS score
+  FROM c JOIN h ON h.user_id = c.user_id AND h.t <= c.rated_at
+  LEFT JOIN s ON s.i = c.candidate_id AND s.j = h.p
+  WHERE c.rank <= 10
+  GROUP BY 1, 2, 3, 4),
+k AS (SELECT *, row_number() OVER (PARTITION BY user_id, product_id, rated_at
+                                   ORDER BY round(score, 9) DESC, candidate_id) AS new_rank FROM sc)
+SELECT r.user_id, r.product_id, r.rated_at, k.candidate_id, k.score, CAST(k.new_rank AS INTEGER) AS new_rank
+FROM ratings r JOIN k ON k.user_id = r.user_id AND k.product_id = r.product_id AND k.rated_at = r.rated_at
+"""

@@ -116,3 +116,26 @@ def top_speed_by_distance(spark: SparkSession, base: str) -> DataFrame:
         ["car_id", "ts_us", "distance", "speed", "line_id"],
     )
     return r.withColumn("ts", F.timestamp_micros("ts_us")).drop("ts_us")
+
+
+CAR_FEED_INGEST_SQL = """
+WITH p AS (
+  SELECT line_id, line,
+         regexp_full_match(line, '\\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+(\\.[0-9]+)?),(-?[0-9]+)\\)') AS shaped,
+         TRY_CAST(regexp_extract(line, '^\\((-?[0-9]+),', 1) AS INTEGER) AS car,
+         TRY_CAST(regexp_extract(line, '^\\((-?[0-9]+),(-?[0-9]+),', 2) AS INTEGER) AS speed,
+         TRY_CAST(regexp_extract(line, '^\\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+(\\.[0-9]+)?),', 3) AS DOUBLE) AS dist,
+         TRY_CAST(regexp_extract(line, ',(-?[0-9]+)\\)$', 1) AS BIGINT) AS ms
+  FROM car_feed),
+r AS (
+  SELECT *, CASE WHEN NOT (starts_with(line, '(') AND ends_with(line, ')')) THEN 'not bracketed'
+                 WHEN len(string_split(substr(line, 2, length(line) - 2), ',')) <> 4 THEN 'wrong field count'
+                 WHEN NOT shaped THEN 'bad field format'
+                 WHEN car IS NULL OR speed IS NULL THEN 'integer out of range'
+                 WHEN ms IS NULL THEN 'bad timestamp' END AS reason
+  FROM p)
+SELECT line_id, CASE WHEN reason IS NULL THEN car END AS car_id, CASE WHEN reason IS NULL THEN speed END AS speed,
+       CASE WHEN reason IS NULL THEN dist END AS distance,
+       CASE WHEN reason IS NULL THEN make_timestamp(ms * 1000) END AS ts, reason AS reject_reason
+FROM r
+"""

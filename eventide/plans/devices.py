@@ -157,3 +157,39 @@ def state_machine_alerts_job(spark: SparkSession, base: str) -> DataFrame:
     """Decodes device events and alerts on invalid state transitions per address."""
     valid = machine_event_decode(spark, base).where(F.col("reject_reason").isNull())
     return state_machine_alerts(valid)
+
+
+MACHINE_EVENT_DECODE_SQL = """
+WITH d AS (SELECT seq, received_at, payload, octet_length(payload) AS n, hex(payload) AS h FROM machine_events),
+v AS (SELECT *,
+        CASE WHEN n = 8 THEN CAST('0x' || substr(h, 15, 2) || substr(h, 13, 2) || substr(h, 11, 2) || substr(h, 9, 2)
+                                  AS BIGINT) END AS o_u,
+        CASE WHEN n = 8 THEN CAST('0x' || substr(h, 7, 2) || substr(h, 5, 2) || substr(h, 3, 2) || substr(h, 1, 2)
+                                  AS BIGINT) END AS a_u
+      FROM d),
+w AS (SELECT *, CASE WHEN o_u >= 2147483648 THEN o_u - 4294967296 ELSE o_u END AS o,
+                CASE WHEN a_u >= 2147483648 THEN a_u - 4294967296 ELSE a_u END AS a FROM v),
+r AS (SELECT *, CASE WHEN payload IS NULL THEN 'null payload' WHEN n <> 8 THEN 'payload is not 8 bytes'
+                     WHEN o < 0 OR o > 6 THEN 'unknown event type' END AS reason FROM w)
+SELECT seq, received_at, CASE WHEN reason IS NULL THEN CAST(a AS INTEGER) END AS source_address,
+       CASE WHEN reason IS NULL THEN chr(97 + CAST(o AS INTEGER)) END AS event_type, reason AS reject_reason
+FROM r
+"""
+
+MACHINE_EVENT_ENCODE_SQL = """
+WITH d AS (SELECT seq, payload, hex(payload) AS h FROM machine_events WHERE octet_length(payload) = 8)
+SELECT seq, payload FROM d
+WHERE CAST('0x' || substr(h, 15, 2) || substr(h, 13, 2) || substr(h, 11, 2) || substr(h, 9, 2) AS BIGINT) <= 6
+"""
+
+SOURCE_ADDRESS_TEXT_SQL = """
+WITH d AS (SELECT hex(payload) AS h FROM machine_events WHERE octet_length(payload) = 8),
+v AS (SELECT CAST('0x' || substr(h, 7, 2) || substr(h, 5, 2) || substr(h, 3, 2) || substr(h, 1, 2) AS BIGINT) AS a_u
+      FROM d
+      WHERE CAST('0x' || substr(h, 15, 2) || substr(h, 13, 2) || substr(h, 11, 2) || substr(h, 9, 2) AS BIGINT) <= 6)
+SELECT CAST(CASE WHEN a_u >= 2147483648 THEN a_u - 4294967296 ELSE a_u END AS INTEGER) AS source_address,
+       CAST((a_u >> 24) & 255 AS VARCHAR) || '.' || CAST((a_u >> 16) & 255 AS VARCHAR) || '.'
+         || CAST((a_u >> 8) & 255 AS VARCHAR) || '.' || CAST(a_u & 255 AS VARCHAR) AS address_text,
+       count(*) AS events
+FROM v GROUP BY a_u
+"""

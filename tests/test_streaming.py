@@ -86,3 +86,17 @@ def test_hourly_buy_stream_restart_counts_each_window_once(spark):
     # windows never undercount the per-row answer.
     joined = got.set_index("window_start").buy_cnt.reindex(batch.index).dropna()
     assert (joined >= batch.loc[joined.index]).all()
+
+
+def test_fraud_stream_equals_batch_over_restart(spark):
+    from eventide.streaming import fraud as fraud_stream
+
+    root, src, land = _feed(spark, "transactions", "ingestion_ts", parts=3)
+    alerts, hist, ck = (os.path.join(root, x) for x in ("alerts", "history", "ck"))
+    for _ in range(3):
+        land()
+        fraud_stream.fraud_alerts_stream(spark, src, sf_dir("0.01"), alerts, hist, ck)
+    cols = ["rule_change_id", "transaction_id", "value_cents"]
+    got = sorted(map(tuple, fraud_stream.read_stream_alerts(spark, alerts).toPandas()[cols].values.tolist()))
+    want = sorted(map(tuple, fraud_stream.batch_alerts(spark, sf_dir("0.01")).toPandas()[cols].values.tolist()))
+    assert got == want

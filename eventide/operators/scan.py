@@ -128,11 +128,15 @@ def previous(
     d = df.withColumn(_BLOCK, block).withColumn("__prev_val", F.struct(value.alias("v")))
     w_local = Window.partitionBy(*keys, _BLOCK).orderBy(*order)
     d = d.withColumn("__prev_loc", F.lag("__prev_val").over(w_local))
-    order_struct = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    last = d.groupBy(*keys, _BLOCK).agg(F.max_by("__prev_val", order_struct).alias("__prev_last"))
+    d = d.withColumn("__prev_rn", F.row_number().over(w_local)).withColumn(
+        "__prev_n", F.count(F.lit(1)).over(Window.partitionBy(*keys, _BLOCK))
+    )
+    last = d.where(F.col("__prev_rn") == F.col("__prev_n")).select(
+        *keys, _BLOCK, F.col("__prev_val").alias("__prev_last")
+    )
     w_blocks = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy(_BLOCK)
     last = last.select(*keys, _BLOCK, F.lag("__prev_last").over(w_blocks).alias("__prev_pri"))
     d = _null_safe_join(d, last, [*keys, _BLOCK])
     got = F.coalesce(F.col("__prev_loc"), F.col("__prev_pri"))
     result = F.when(got.isNull(), default if default is not None else F.lit(None)).otherwise(got["v"])
-    return d.withColumn(out, result).drop(_BLOCK, "__prev_val", "__prev_loc", "__prev_pri")
+    return d.withColumn(out, result).drop(_BLOCK, "__prev_val", "__prev_loc", "__prev_pri", "__prev_rn", "__prev_n")

@@ -44,8 +44,10 @@ _LOCAL = {"sum": F.sum, "count": F.count, "max": F.max, "min": F.min}
 _COMBINE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min}
 
 
-def block_of_position(col: str | Column, block_rows: int = DEFAULT_BLOCK_ROWS) -> Column:
-    """Block of a dense integer position: ``position div block_rows``."""
+def block_of_position(col: str | Column, block_rows: int | None = None) -> Column:
+    """Block of a dense integer position: ``position div block_rows`` (default
+    :data:`DEFAULT_BLOCK_ROWS`, read at call time)."""
+    block_rows = block_rows or DEFAULT_BLOCK_ROWS
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(block_rows)).cast("long")
 

@@ -53,3 +53,21 @@ ORDERED = [
 @pytest.mark.parametrize("module,job", ORDERED, ids=[j for _, j in ORDERED])
 def test_ordered_jobs_match_sql_on_odd_rows(spark, module, job):
     assert_matches_sql(getattr(module, job)(spark, odd_dir()), odd_dir(), getattr(module, job.upper() + "_SQL"))
+
+
+SMALL_BLOCKS = [
+    (traffic, "dynamic_pattern_matches"), (traffic, "buffered_pair_matches"), (traffic, "event_time_watermarks"),
+    (traffic, "late_behavior_split"), (sequences, "sequence_step_audit"), (sequences, "running_payload_length"),
+    (sequences, "running_record_numbers"),
+]
+
+
+@pytest.mark.parametrize("module,job", SMALL_BLOCKS, ids=[j for _, j in SMALL_BLOCKS])
+def test_ordered_jobs_with_tiny_blocks(spark, monkeypatch, module, job):
+    """Arrival blocks of 50 positions split every key, the hot ones into many blocks."""
+    from eventide.operators import scan
+    from tests.conftest import sf_dir
+
+    monkeypatch.setattr(scan, "DEFAULT_BLOCK_ROWS", 50)
+    base = sf_dir("0.01")
+    assert_matches_sql(getattr(module, job)(spark, base), base, getattr(module, job.upper() + "_SQL"))

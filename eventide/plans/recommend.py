@@ -6,8 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.joins import broadcast_if_small
-from eventide.operators.scan import Running, block_of_time, running
+from eventide.operators.scan import Running, running
 from eventide.operators.windows import MICROS
 from eventide.plans.inputs import load
 from eventide.session import scratch_path

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.joins import broadcast_if_small
 from eventide.operators.scan import Running, block_of_position, previous, running
-from eventide.operators.windows import MICROS, floor_time, hop_starts, plus_micros, trailing_count
+from eventide.operators.windows import MICROS, floor_time, plus_micros, trailing_count
 from eventide.plans.inputs import load
 
 SECOND = MICROS

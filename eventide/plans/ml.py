@@ -25,6 +25,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.scan import Running, running
 from eventide.plans.inputs import load
 from eventide.plans.recommend import rating_split
 
@@ -307,7 +308,8 @@ def binary_metrics(scored: DataFrame, group: Column) -> DataFrame:
     """Rows, confusion counts, accuracy and AUC (ties counted half) per ``group``.
 
     AUC comes from rank sums over (group, probability) totals, so rows are reduced to
-    one per distinct probability before any ordering.
+    one per distinct probability before any ordering, and the ordered pass is a block
+    scan over probability bins.
     """
     g = scored.select(group.alias("g"), "probability", "click", "prediction")
     counts = g.groupBy("g").agg(
@@ -321,8 +323,11 @@ def binary_metrics(scored: DataFrame, group: Column) -> DataFrame:
         F.sum(F.when(F.col("click") == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("click") == 0, 1).otherwise(0)).alias("neg"),
     )
-    below = Window.partitionBy("g").orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
-    per_p = per_p.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    # Negatives below each probability: a block scan over probability bins, so a day with
+    # very many distinct scores is not sorted in one task.
+    bins = F.floor(F.col("probability") * F.lit(1 << 20)).cast("long")
+    per_p = running(per_p, ["g"], ["probability"], bins, [Running("neg_below", "sum", F.col("neg"), inclusive=False)])
+    per_p = per_p.withColumn("neg_below", F.coalesce(F.col("neg_below"), F.lit(0)))
     auc = per_p.groupBy("g").agg(
         F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("u"),
         F.sum("pos").alias("P"),

@@ -308,11 +308,15 @@ def first_arrival_reaching(df: DataFrame, ts: str, size_micros: int, lead_micros
     dense = per.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("k")
     )
-    suffix = Window.orderBy(F.col("k").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    return dense.join(per, "k", "left").select(
-        F.timestamp_micros(F.col("k") * F.lit(size_micros)).alias("window_end"),
-        F.min("m").over(suffix).alias("first_arrival"),
+    # Suffix minimum over windows, as a block scan in falling window order.
+    table = running(
+        dense.join(per, "k", "left"),
+        [],
+        [F.col("k").desc()],
+        -F.floor(F.col("k") / F.lit(4096)).cast("long"),
+        [Running("first_arrival", "min", F.col("m"))],
     )
+    return table.select(F.timestamp_micros(F.col("k") * F.lit(size_micros)).alias("window_end"), "first_arrival")
 
 
 def hourly_buy_counts(spark: SparkSession, base: str) -> DataFrame:

@@ -581,14 +581,14 @@ def cumulative_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     new_per_bucket = firsts.groupBy("b").agg(F.count(F.lit(1)).alias("new_users"))
     span = ub.agg(F.min(bucket).alias("lo"), F.max(bucket).alias("hi"))
     buckets = span.select(F.explode(F.sequence("lo", "hi")).alias("b"))
-    w = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        buckets.join(new_per_bucket, "b", "left")
-        .select(
-            F.timestamp_micros(F.col("b") * F.lit(size)).alias("bucket_start"),
-            F.sum(F.coalesce(F.col("new_users"), F.lit(0))).over(w).cast("long").alias("uv"),
-        )
+    table = running(
+        buckets.join(new_per_bucket, "b", "left"),
+        [],
+        ["b"],
+        F.floor(F.col("b") / F.lit(4096)).cast("long"),
+        [Running("uv", "sum", F.coalesce(F.col("new_users"), F.lit(0)).cast("long"))],
     )
+    return table.select(F.timestamp_micros(F.col("b") * F.lit(size)).alias("bucket_start"), "uv")
 
 
 CUMULATIVE_UNIQUE_VISITORS_SQL = """

@@ -109,8 +109,11 @@ def gbdt_clicks(df: DataFrame, trees: int = 20) -> DataFrame:
     )
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_ix" for c in cats], outputCol="features")
-    gbt = GBTClassifier(labelCol="click", featuresCol="features", maxIter=trees, maxBins=256, seed=SEED)
     train, test = d.where(F.col("dt") < SPLIT_HOUR), d.where(F.col("dt") >= SPLIT_HOUR)
+    # Categorical features need a bin per category (plus one for unseen values).
+    levels = train.agg(*[F.count_distinct(c).alias(c) for c in cats]).first()
+    bins = max(64, max(levels) + 2)
+    gbt = GBTClassifier(labelCol="click", featuresCol="features", maxIter=trees, maxBins=bins, seed=SEED)
     model = Pipeline(stages=[*indexers, assembler, gbt]).fit(train)
     return _scored(model.transform(test))
 

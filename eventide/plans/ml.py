@@ -391,7 +391,8 @@ def ftrl_step(state: DataFrame, batch: DataFrame) -> DataFrame:
     gradients are summed over the batch, and ``z``, ``n`` are updated per slot:
     ``sigma = (sqrt(n + g^2) - sqrt(n)) / alpha``, ``z += g - sigma * w``, ``n += g^2``.
     """
-    w = state.select("slot", ftrl_weight(F.col("z"), F.col("n")).alias("w"))
+    # The weight table has at most one row per hashed slot (30,000), a fixed bound.
+    w = F.broadcast(state.select("slot", ftrl_weight(F.col("z"), F.col("n")).alias("w")))
     scored = batch.join(w, "slot", "left").groupBy("impression_id", "click").agg(
         F.sum(F.coalesce(F.col("w"), F.lit(0.0)) * F.col("value")).alias("margin")
     )

@@ -176,3 +176,52 @@ def state_machine_stream(
         trigger_once,
     )
     return q1, q2
+
+
+def rating_store_stream(
+    spark: SparkSession, source: str, store: str, counters: str, checkpoint: str, trigger_once: bool = True
+) -> StreamingQuery:
+    """Loads ratings into a store keyed by (user, product, time), once each, and keeps
+    user-product interaction counters, incremented once per new rating.
+
+    Each micro-batch is made unique on the key, compared with the store (an anti join),
+    and only new keys are written, under the batch id; the counter deltas of those new
+    ratings go under the same batch id. A replayed batch overwrites its own folders, so
+    nothing is counted twice. The same counter serves both directions (user to product
+    and product to user).
+    """
+    ratings = stream_table(spark, source, "ratings")
+    keys = ["user_id", "product_id", "rated_at"]
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        fresh = batch.dropDuplicates(keys)
+        try:
+            known = s.read.parquet(store).where(F.col("batch_id") < batch_id).select(*keys)
+            fresh = fresh.join(known, keys, "left_anti")
+        except Exception:
+            pass
+        fresh = fresh.persist()
+        fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{store}/batch_id={batch_id}"
+        )
+        deltas = fresh.groupBy("user_id", "product_id").agg(
+            F.count(F.lit(1)).alias("delta"), F.min("rated_at").alias("first_at"), F.max("rated_at").alias("last_at")
+        )
+        deltas.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{counters}/batch_id={batch_id}"
+        )
+        fresh.unpersist()
+
+    q = ratings.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run_batch)
+    return _run(q, trigger_once)
+
+
+def read_interactions(spark: SparkSession, counters: str) -> DataFrame:
+    """Current interaction counters from the per-batch deltas."""
+    d = spark.read.parquet(counters)
+    return d.groupBy("user_id", "product_id").agg(
+        F.sum("delta").alias("ratings"),
+        F.timestamp_seconds(F.min("first_at")).alias("first_rated_at"),
+        F.timestamp_seconds(F.max("last_at")).alias("last_rated_at"),
+    )

@@ -100,3 +100,18 @@ def test_fraud_stream_equals_batch_over_restart(spark):
     got = sorted(map(tuple, fraud_stream.read_stream_alerts(spark, alerts).toPandas()[cols].values.tolist()))
     want = sorted(map(tuple, fraud_stream.batch_alerts(spark, sf_dir("0.01")).toPandas()[cols].values.tolist()))
     assert got == want
+
+
+def test_rating_store_counts_each_rating_once(spark):
+    from eventide.plans import recommend
+
+    root, src, land = _feed(spark, "ratings", "rated_at", parts=2)
+    store, counters, ck = (os.path.join(root, x) for x in ("store", "counters", "ck"))
+    land()
+    jobs.rating_store_stream(spark, src, store, counters, ck)
+    land()
+    jobs.rating_store_stream(spark, src, store, counters, ck)
+    got = jobs.read_interactions(spark, counters).toPandas().sort_values(["user_id", "product_id"]).reset_index(drop=True)
+    want = recommend.rating_interactions(spark, sf_dir("0.01")).toPandas().sort_values(["user_id", "product_id"])
+    assert got.ratings.tolist() == want.ratings.tolist()
+    assert got.first_rated_at.tolist() == want.first_rated_at.tolist()

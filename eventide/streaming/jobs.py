@@ -225,3 +225,32 @@ def read_interactions(spark: SparkSession, counters: str) -> DataFrame:
         F.timestamp_seconds(F.min("first_at")).alias("first_rated_at"),
         F.timestamp_seconds(F.max("last_at")).alias("last_rated_at"),
     )
+
+
+def trending_products_stream(
+    spark: SparkSession, source: str, out: str, checkpoint: str, delay: str = "1 hour", n: int = 10,
+    trigger_once: bool = True,
+) -> StreamingQuery:
+    """Top ``n`` products per 60-minute window sliding by 1 minute, from the rating log as
+    a stream. Counts per (window, product) are kept as streaming state and emitted once
+    the watermark (latest rating time minus ``delay``) closes the window; every closed
+    window is ranked and its list written under the batch id."""
+    ratings = stream_table(spark, source, "ratings").withColumn("ts", F.timestamp_seconds("rated_at"))
+    counts = (
+        ratings.withWatermark("ts", delay)
+        .groupBy(F.window("ts", "60 minutes", "1 minute"), "product_id")
+        .agg(F.count(F.lit(1)).alias("ratings"))
+    )
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import Window
+
+        rank = F.row_number().over(Window.partitionBy("window").orderBy(F.col("ratings").desc(), "product_id")) - 1
+        top = batch.withColumn("rank", rank.cast("int")).where(F.col("rank") < n).select(
+            F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+            "rank", "product_id", "ratings",
+        )
+        top.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    q = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(run_batch)
+    return _run(q, trigger_once)

@@ -115,3 +115,20 @@ def test_rating_store_counts_each_rating_once(spark):
     want = recommend.rating_interactions(spark, sf_dir("0.01")).toPandas().sort_values(["user_id", "product_id"])
     assert got.ratings.tolist() == want.ratings.tolist()
     assert got.first_rated_at.tolist() == want.first_rated_at.tolist()
+
+
+def test_trending_stream_closed_windows_equal_batch(spark):
+    from eventide.plans import recommend
+
+    root, src, land = _feed(spark, "ratings", "rated_at", parts=2)
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    land()
+    jobs.trending_products_stream(spark, src, out, ck)
+    land()
+    jobs.trending_products_stream(spark, src, out, ck)
+    got = spark.read.parquet(out).drop("batch_id").toPandas()
+    assert len(got) > 0
+    want = recommend.trending_products(spark, sf_dir("0.01")).toPandas()
+    closed = want[want.window_start.isin(set(got.window_start))]
+    key = ["window_start", "rank", "product_id", "ratings"]
+    assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, closed[key].values.tolist()))

@@ -254,3 +254,42 @@ def trending_products_stream(
 
     q = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(run_batch)
     return _run(q, trigger_once)
+
+
+def category_ranking_stream(
+    spark: SparkSession, source: str, dim_base: str, table: str, checkpoint: str, trigger_once: bool = True
+) -> StreamingQuery:
+    """Purchases per named parent category as a stream. Each micro-batch's purchases are
+    joined to the category dimension as it stands when the batch runs (re-read every
+    batch, so dimension edits apply from then on), and the batch's counts per category
+    are written under the batch id; the current ranking sums them
+    (:func:`read_category_ranking`)."""
+    from eventide.plans.traffic import category_name
+
+    buys = stream_table(spark, source, "user_behavior").where(F.col("behavior") == "buy").select("category_id")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        from eventide.operators.joins import broadcast_if_small
+        from eventide.sources.tables import read_table
+
+        dim = broadcast_if_small(read_table(batch.sparkSession, dim_base, "category_dim"))
+        joined = batch.join(dim, batch["category_id"] == dim["sub_category_id"], "left")
+        deltas = joined.groupBy(category_name(F.col("parent_category_id")).alias("category_name")).agg(
+            F.count(F.lit(1)).alias("delta")
+        )
+        deltas.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{table}/batch_id={batch_id}"
+        )
+
+    q = buys.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run_batch)
+    return _run(q, trigger_once)
+
+
+def read_category_ranking(spark: SparkSession, table: str) -> DataFrame:
+    """Current purchases per category from the per-batch counts, most bought first."""
+    return (
+        spark.read.parquet(table)
+        .groupBy("category_name")
+        .agg(F.sum("delta").alias("buy_cnt"))
+        .orderBy(F.col("buy_cnt").desc(), "category_name")
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-import pandas as pd
+import pyarrow.parquet as pq
 
 from eventide.plans import devices, sequences, traffic
 from eventide.streaming import jobs
@@ -20,13 +20,13 @@ def _feed(spark, name, order_col, parts=2):
     src = os.path.join(root, "in")
     table = os.path.join(src, f"{name}.parquet")
     os.makedirs(table)
-    pdf = pd.read_parquet(os.path.join(sf_dir("0.01"), f"{name}.parquet")).sort_values(order_col)
-    chunks = [pdf.iloc[i * len(pdf) // parts:(i + 1) * len(pdf) // parts] for i in range(parts)]
+    data = pq.read_table(os.path.join(sf_dir("0.01"), f"{name}.parquet")).sort_by(order_col)
+    n = data.num_rows
+    chunks = [data.slice(i * n // parts, (i + 1) * n // parts - i * n // parts) for i in range(parts)]
     state = {"i": 0}
 
     def land():
-        c = chunks[state["i"]]
-        c.to_parquet(os.path.join(table, f"part-{state['i']:03d}.parquet"), index=False)
+        pq.write_table(chunks[state["i"]], os.path.join(table, f"part-{state['i']:03d}.parquet"))
         state["i"] += 1
 
     return root, src, land
@@ -132,3 +132,15 @@ def test_trending_stream_closed_windows_equal_batch(spark):
     closed = want[want.window_start.isin(set(got.window_start))]
     key = ["window_start", "rank", "product_id", "ratings"]
     assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, closed[key].values.tolist()))
+
+
+def test_category_ranking_stream_equals_batch(spark):
+    root, src, land = _feed(spark, "user_behavior", "arrival_id")
+    table, ck = os.path.join(root, "table"), os.path.join(root, "ck")
+    land()
+    jobs.category_ranking_stream(spark, src, sf_dir("0.01"), table, ck)
+    land()
+    jobs.category_ranking_stream(spark, src, sf_dir("0.01"), table, ck)
+    got = {r.category_name: r.buy_cnt for r in jobs.read_category_ranking(spark, table).collect()}
+    want = {r.category_name: r.buy_cnt for r in traffic.category_purchase_ranking(spark, sf_dir("0.01")).collect()}
+    assert got == want

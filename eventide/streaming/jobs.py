@@ -293,3 +293,30 @@ def read_category_ranking(spark: SparkSession, table: str) -> DataFrame:
         .agg(F.sum("delta").alias("buy_cnt"))
         .orderBy(F.col("buy_cnt").desc(), "category_name")
     )
+
+
+def word_counts_stream(
+    spark: SparkSession, source: str, table: str, checkpoint: str, trigger_once: bool = True
+) -> StreamingQuery:
+    """Running count per word over the text stream (update mode): each micro-batch
+    writes the words whose counts changed, with their new totals, under its batch id;
+    the latest batch per word is its current count (:func:`read_word_counts`)."""
+    from eventide.functions.text import word_tokens
+
+    lines = stream_table(spark, source, "text_lines").where(F.col("line").isNotNull())
+    counts = lines.select(F.explode(word_tokens(F.col("line"))).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("count")
+    )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            f"{table}/batch_id={batch_id}"
+        )
+
+    q = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert)
+    return _run(q, trigger_once)
+
+
+def read_word_counts(spark: SparkSession, table: str) -> DataFrame:
+    """Current count per word: the newest batch wins."""
+    return spark.read.parquet(table).groupBy("word").agg(F.max_by("count", "batch_id").alias("count"))

@@ -144,3 +144,17 @@ def test_category_ranking_stream_equals_batch(spark):
     got = {r.category_name: r.buy_cnt for r in jobs.read_category_ranking(spark, table).collect()}
     want = {r.category_name: r.buy_cnt for r in traffic.category_purchase_ranking(spark, sf_dir("0.01")).collect()}
     assert got == want
+
+
+def test_word_counts_stream_equals_batch(spark):
+    from eventide.plans import words
+
+    root, src, land = _feed(spark, "text_lines", "line_id")
+    table, ck = os.path.join(root, "table"), os.path.join(root, "ck")
+    land()
+    jobs.word_counts_stream(spark, src, table, ck)
+    land()
+    jobs.word_counts_stream(spark, src, table, ck)
+    got = {r.word: r["count"] for r in jobs.read_word_counts(spark, table).collect()}
+    want = {r.word: r["count"] for r in words.word_counts(spark, sf_dir("0.01")).collect()}
+    assert got == want

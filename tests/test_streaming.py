@@ -158,3 +158,20 @@ def test_word_counts_stream_equals_batch(spark):
     got = {r.word: r["count"] for r in jobs.read_word_counts(spark, table).collect()}
     want = {r.word: r["count"] for r in words.word_counts(spark, sf_dir("0.01")).collect()}
     assert got == want
+
+
+def test_sliding_word_count_stream_restart(spark):
+    from eventide.plans import words
+
+    root, src, land = _feed(spark, "text_lines", "received_at")
+    out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
+    land()
+    jobs.sliding_word_count_stream(spark, src, out, ck, lateness="1 hour")
+    land()
+    jobs.sliding_word_count_stream(spark, src, out, ck, lateness="1 hour")
+    got = spark.read.parquet(out).toPandas()
+    assert len(got) > 0 and not got.duplicated(["window_start", "word"]).any()
+    want = words.checkpointed_window_word_count(spark, sf_dir("0.01")).toPandas()
+    closed = want[want.window_start.isin(set(got.window_start))]
+    key = ["window_start", "window_end", "word", "count"]
+    assert sorted(map(tuple, got[key].values.tolist())) == sorted(map(tuple, closed[key].values.tolist()))

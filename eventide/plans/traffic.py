@@ -658,3 +658,21 @@ def approx_hourly_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
     return ub.groupBy(floor_time("ts", HOUR).alias("window_start")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 16)).cast("double").alias("uv_estimate")
     )
+
+
+def hourly_visitor_sketches(events: DataFrame) -> DataFrame:
+    """One mergeable HyperLogLog sketch of visitors per hour (binary), for dashboards
+    that roll hours up into days or weeks without re-reading the log."""
+    ub = events.where(F.col("user_id").isNotNull())
+    return ub.groupBy(floor_time("ts", HOUR).alias("window_start")).agg(
+        F.hll_sketch_agg("user_id", 16).alias("sketch")
+    )
+
+
+def daily_unique_visitors(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct visitors per UTC day, from the union of that day's hourly
+    sketches (a visitor seen in several hours counts once)."""
+    hourly = hourly_visitor_sketches(_behavior(spark, base))
+    return hourly.groupBy(floor_time("window_start", 24 * HOUR).alias("day_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("uv_estimate")
+    )

@@ -71,3 +71,20 @@ def test_ordered_jobs_with_tiny_blocks(spark, monkeypatch, module, job):
     monkeypatch.setattr(scan, "DEFAULT_BLOCK_ROWS", 50)
     base = sf_dir("0.01")
     assert_matches_sql(getattr(module, job)(spark, base), base, getattr(module, job.upper() + "_SQL"))
+
+
+def test_sketch_estimates_within_two_percent(spark):
+    from pyspark.sql import functions as F
+
+    from eventide.operators.windows import floor_time
+    from eventide.plans.inputs import load
+    from tests.conftest import sf_dir
+
+    base = sf_dir("0.1")
+    ub = load(spark, base, "user_behavior").where("user_id IS NOT NULL")
+    for job, size in ((traffic.approx_hourly_unique_visitors, 3600), (traffic.daily_unique_visitors, 86400)):
+        est = job(spark, base)
+        col = est.columns[0]
+        exact = ub.groupBy(floor_time("ts", size * 1_000_000).alias(col)).agg(F.count_distinct("user_id").alias("e"))
+        worst = est.join(exact, col).select(F.max(F.abs(F.col("uv_estimate") - F.col("e")) / F.col("e"))).first()[0]
+        assert worst <= 0.02

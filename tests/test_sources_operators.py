@@ -60,3 +60,23 @@ def test_partition_rank_latest_lists_counters(spark):
     assert lists[1] == ["v10", "v7", "v4", "v1"]
     deltas = basic.increment_counters(df, ["k"], 0).unionByName(basic.increment_counters(df, ["k"], 1))
     assert {r.k: r["count"] for r in basic.read_counters(deltas, ["k"]).collect()} == {0: 8, 1: 8, 2: 8}
+
+
+def test_async_enrichment_order_and_timeout(spark):
+    import time
+
+    from eventide.plans.words import enrich_async
+
+    def lookup(v):
+        # Made-up remote call: slow for one key, instant for the rest.
+        if v == 3:
+            time.sleep(0.5)
+        return f"r{v}"
+
+    df = spark.createDataFrame([(i,) for i in range(8)], "k INT").coalesce(1)
+    ordered = enrich_async(df, lookup, "k", "r", capacity=4, timeout_seconds=5).collect()
+    assert [r.k for r in ordered] == list(range(8)) and ordered[3].r == "r3"
+    unordered = enrich_async(df, lookup, "k", "r", capacity=4, timeout_seconds=5, ordered=False).collect()
+    assert sorted(r.k for r in unordered) == list(range(8))
+    timed_out = {r.k: r.r for r in enrich_async(df, lookup, "k", "r", capacity=4, timeout_seconds=0.1).collect()}
+    assert timed_out[3] is None and timed_out[0] == "r0"

@@ -359,9 +359,10 @@ GROUP BY 1
 """
 
 
-def late_behavior_split(spark: SparkSession, base: str) -> DataFrame:
+def late_behavior_split(spark: SparkSession, base: str, late_output_path: str | None = None) -> DataFrame:
     """Per-user 3 s window counts, with rows that arrive after their window closed
-    routed to a late output (watermark = largest earlier ``ts``, no delay)."""
+    routed to a late output (watermark = largest earlier ``ts``, no delay). With
+    ``late_output_path`` the late rows are also written there as their own table."""
     ub = _behavior(spark, base).where(F.col("user_id").isNotNull()).select("arrival_id", "user_id", "ts")
     d = with_watermark_column(ub)
     d = d.withColumn("window_start", floor_time("ts", 3 * SECOND))
@@ -370,13 +371,18 @@ def late_behavior_split(spark: SparkSession, base: str) -> DataFrame:
     on_time = F.sum(F.when(F.col("route") == "on_time", 1).otherwise(0)).over(
         Window.partitionBy("user_id", "window_start")
     )
-    return d.select(
+    out = d.select(
         "arrival_id",
         "user_id",
         "window_start",
         "route",
         F.when(F.col("route") == "on_time", on_time).cast("long").alias("on_time_count"),
     )
+    if late_output_path:
+        d.where(F.col("route") == "late").select("arrival_id", "user_id", "ts", "window_start", "watermark").write.mode(
+            "overwrite"
+        ).parquet(late_output_path)
+    return out
 
 
 LATE_BEHAVIOR_SPLIT_SQL = """

@@ -88,3 +88,12 @@ def test_sketch_estimates_within_two_percent(spark):
         exact = ub.groupBy(floor_time("ts", size * 1_000_000).alias(col)).agg(F.count_distinct("user_id").alias("e"))
         worst = est.join(exact, col).select(F.max(F.abs(F.col("uv_estimate") - F.col("e")) / F.col("e"))).first()[0]
         assert worst <= 0.02
+
+
+def test_late_rows_side_output(spark, tmp_path):
+    from tests.conftest import sf_dir
+
+    path = str(tmp_path / "late")
+    main = traffic.late_behavior_split(spark, sf_dir("0.01"), late_output_path=path)
+    late = spark.read.parquet(path)
+    assert late.count() == main.where("route = 'late'").count() > 0

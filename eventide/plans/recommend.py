@@ -10,6 +10,7 @@ from eventide.operators.scan import Running, running
 from eventide.operators.windows import MICROS
 from eventide.plans.inputs import load
 from eventide.session import scratch_path
+from eventide.sources.sinks import publish
 
 MINUTE = 60 * MICROS
 # Largest number of a user's items paired within one join task; bigger histories are
@@ -125,9 +126,9 @@ def hot_product_counts(ratings: DataFrame, k: int = 100) -> DataFrame:
     return top_k(counts, [F.col("ratings").desc(), F.col("product_id").asc()], k).select("rank", "product_id", "ratings")
 
 
-def hot_products(spark: SparkSession, base: str) -> DataFrame:
-    """The 100 most-rated products."""
-    return hot_product_counts(_ratings(spark, base))
+def hot_products(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """The 100 most-rated products (written to a statistics table at ``output_path``)."""
+    return publish(hot_product_counts(_ratings(spark, base)), output_path)
 
 
 HOT_PRODUCTS_SQL = """
@@ -338,9 +339,10 @@ def similarity_table(ratings: DataFrame) -> DataFrame:
     )
 
 
-def item_similarity(spark: SparkSession, base: str) -> DataFrame:
-    """Cosine similarity between products from the users who rated both."""
-    return similarity_table(_ratings(spark, base))
+def item_similarity(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Cosine similarity between products from the users who rated both (written for
+    the online recommender at ``output_path``)."""
+    return publish(similarity_table(_ratings(spark, base)), output_path)
 
 
 ITEM_SIMILARITY_SQL = """
@@ -368,9 +370,10 @@ def neighbor_lists(sim: DataFrame) -> DataFrame:
     )
 
 
-def item_neighbors(spark: SparkSession, base: str) -> DataFrame:
-    """Each product's neighbour list ordered by falling similarity."""
-    return neighbor_lists(item_similarity(spark, base))
+def item_neighbors(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Each product's neighbour list ordered by falling similarity (written as a lookup
+    table keyed by product at ``output_path``)."""
+    return publish(neighbor_lists(item_similarity(spark, base)), output_path)
 
 
 ITEM_NEIGHBORS_SQL = """
@@ -481,10 +484,11 @@ def rerank(ratings: DataFrame, sim: DataFrame, n: int = 10) -> DataFrame:
     ).drop("_copy")
 
 
-def rerank_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Re-scored and re-ranked candidates of every incoming rating."""
+def rerank_candidates(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """Re-scored and re-ranked candidates of every incoming rating (written as the
+    online recommendation table at ``output_path``)."""
     r = _ratings(spark, base)
-    return rerank(r, similarity_table(r))
+    return publish(rerank(r, similarity_table(r)), output_path)
 
 
 RERANK_CANDIDATES_SQL = """

@@ -15,6 +15,7 @@ from eventide.operators.joins import interval_join
 from eventide.operators.scan import Running, block_of_position, block_of_time, previous, running
 from eventide.operators.windows import MICROS, floor_time, hop_starts, plus_micros, trailing_count
 from eventide.plans.inputs import load
+from eventide.sources.sinks import publish
 
 SECOND = MICROS
 MILLI = 1000
@@ -192,9 +193,10 @@ def chained_check(rows: DataFrame) -> DataFrame:
     )
 
 
-def chained_window_check(spark: SparkSession, base: str) -> DataFrame:
-    """The chained streaming SQL check over keyed rows (see :func:`chained_check`)."""
-    return chained_check(_seq(spark, base))
+def chained_window_check(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """The chained streaming SQL check over keyed rows (see :func:`chained_check`),
+    written to a folder bucketed by window start at ``output_path``."""
+    return publish(chained_check(_seq(spark, base)), output_path, partition_by="window_start")
 
 
 CHAINED_WINDOW_CHECK_SQL = """

@@ -65,3 +65,16 @@ def upsert_parquet(df: DataFrame, path: str, keys: list[str], version: str) -> D
     cols = [c for c in merged.columns if c not in keys]
     latest = merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def publish(df: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
+    """Writes a job's result as a Parquet table at ``path`` (replacing the previous
+    result) and returns the table read back, so the result is computed once; without a
+    path the result is returned as it is."""
+    if not path:
+        return df
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

@@ -80,3 +80,15 @@ def test_async_enrichment_order_and_timeout(spark):
     assert sorted(r.k for r in unordered) == list(range(8))
     timed_out = {r.k: r.r for r in enrich_async(df, lookup, "k", "r", capacity=4, timeout_seconds=0.1).collect()}
     assert timed_out[3] is None and timed_out[0] == "r0"
+
+
+def test_published_results_read_back(spark, tmp_path):
+    from eventide.plans import fraud, recommend, sequences
+    from tests.conftest import sf_dir
+
+    base = sf_dir("0.01")
+    hot = recommend.hot_products(spark, base, output_path=str(tmp_path / "hot"))
+    assert hot.count() == 100 and hot.columns == ["rank", "product_id", "ratings"]
+    alerts = fraud.amount_rule_alerts(spark, base, output_path=str(tmp_path / "alerts"))
+    assert alerts.count() == fraud.amount_rule_alerts(spark, base).count()
+    sequences.chained_window_check(spark, sf_dir("0.1"), output_path=str(tmp_path / "chained")).collect()

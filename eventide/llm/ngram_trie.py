@@ -1,0 +1,154 @@
+"""An n-gram model of words in a trie of Elias-Fano levels that are mapped into memory.
+
+Words are numbers below 2**20. Level ``k`` holds all n-grams of ``k + 1`` words, each below
+the n-gram without its last word (its context). The pair (context, last word) rises through
+a level, so it is stored in Elias-Fano form: the last words as they are, and the contexts
+in unary, a one for each n-gram and a zero after each context. The range of a context's
+successors lies between two zeros, and a successor is searched within that range only.
+Probabilities are smoothed by absolute discounting and kept as 16-bit steps of their
+logarithm.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+ORDER = 3
+WORD_BITS = 20
+DISCOUNT = 0.75
+STEPS = 8192  # per unit of log10
+
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.uint8)
+_ONES = _BITS.sum(1)
+#: Place of the n-th set bit of a byte.
+_NTH = np.array([[*np.flatnonzero(b), *[0] * (8 - b.sum())] for b in _BITS], np.uint8)
+
+
+@dataclass
+class Level:
+    last: np.ndarray  # last word of each n-gram
+    contexts: np.ndarray  # unary contexts, as bytes of bits
+    zeros: np.ndarray  # zeros before each eight bytes of them
+    logp: np.ndarray  # -log10 of the n-gram's probability given its context, in steps
+    back: np.ndarray  # the same for the weight with which it backs off as a context
+
+    def select(self, n: np.ndarray) -> np.ndarray:
+        """Bit position of the n-th zero (from 0)."""
+        word = np.searchsorted(self.zeros, n, "right") - 1
+        rest = n - self.zeros[word]
+        cells = ~self.contexts.reshape(-1, 8)[word]
+        seen = np.cumsum(_ONES[cells], 1, dtype=np.int64)
+        byte = (seen <= rest[:, None]).sum(1)
+        rows = np.arange(len(n))
+        rest = rest - np.where(byte > 0, seen[rows, byte - 1], 0)
+        return word * 64 + byte * 8 + _NTH[cells[rows, byte], rest]
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The n-gram of each context and next word, or -1; context -1 has none."""
+        if not len(self.last):
+            return np.full(len(word), -1, np.int64)
+        distinct, place = np.unique(context, return_inverse=True)
+        known = np.maximum(distinct, 0)
+        high = self.select(known) - known
+        low = np.where(known > 0, self.select(np.maximum(known - 1, 0)) - known + 1, 0)
+        low, high = np.where(distinct < 0, 0, low)[place], np.where(distinct < 0, 0, high)[place]
+        end = high
+        while (low < high).any():
+            middle = (low + high) // 2
+            below = (low < high) & (self.last[np.minimum(middle, len(self.last) - 1)] < word)
+            low, high = np.where(below, middle + 1, low), np.where(below, high, np.minimum(high, middle))
+        found = low < end
+        found[found] = self.last[low[found]] == word[found]
+        return np.where(found, low, -1)
+
+
+def steps(log10: np.ndarray) -> np.ndarray:
+    return np.clip(np.round(-log10 * STEPS), 0, 65535).astype(np.uint16)
+
+
+def build(grams: list[np.ndarray], counts: list[np.ndarray], unseen: float) -> list[Level]:
+    """Levels from the n-grams of each length, as numbers of WORD_BITS a word, and their counts.
+
+    There must be a unigram for each word from 0 on. ``counts[0]`` may leave out words that
+    are not numbered: its last entry is their total. ``unseen`` is the share of text that
+    goes to words never seen.
+    """
+    words = len(grams[0])
+    above, total = np.zeros(1, np.int64), counts[0].sum(keepdims=True).astype(np.float64)
+    levels: list[Level] = []
+    chances: list[np.ndarray] = []
+    names: list[np.ndarray] = []
+    for k, (gram, count) in enumerate(zip(grams, [counts[0][:words], *counts[1:]])):
+        order = np.argsort(gram)
+        gram, count = gram[order], count[order].astype(np.float64)
+        if k:
+            context = np.searchsorted(above, gram >> WORD_BITS)
+            kept = above[np.minimum(context, len(above) - 1)] == gram >> WORD_BITS
+            gram, count, context = gram[kept], count[kept], context[kept]
+            seen = np.maximum(count - DISCOUNT, 0) / total[context]
+            weight = np.clip(1 - np.bincount(context, seen, len(above)), 1e-4, 1)
+            levels[-1].back = steps(np.log10(weight))
+            tail = gram & ((1 << WORD_BITS * k) - 1)
+            # An n-gram is at most as frequent as its tail, so the tail is kept too.
+            chance = seen + weight[context] * chances[-1][np.searchsorted(names[-1], tail).clip(0, len(names[-1]) - 1)]
+        else:
+            context = np.zeros(words, np.int64)
+            chance = (1 - unseen) * count / np.maximum(total, 1)
+        unary = np.ones(len(gram) + len(above), np.uint8)
+        unary[np.cumsum(np.bincount(context, minlength=len(above))) + np.arange(len(above))] = 0
+        bits = np.packbits(np.append(unary, np.ones(-len(unary) % 64, np.uint8)), bitorder="little")
+        zeros = (8 - _ONES[bits].astype(np.int64)).reshape(-1, 8).sum(1)
+        levels.append(
+            Level((gram & ((1 << WORD_BITS) - 1)).astype(np.uint32), bits, (np.cumsum(zeros) - zeros).astype(np.uint32),
+                  steps(np.log10(np.maximum(chance, 1e-12))), np.zeros(len(gram), np.uint16))
+        )
+        chances.append(chance)
+        names.append(gram)
+        above, total = gram, count
+    return levels
+
+
+def dump(levels: list[Level]) -> tuple[bytes, list[list[tuple[str, int, int]]]]:
+    """All levels as one block of bytes, and where in it each array lies."""
+    out, at, layout = [], 0, []
+    for level in levels:
+        entries = []
+        for array in (level.last, level.contexts, level.zeros, level.logp, level.back):
+            data = array.tobytes()
+            entries.append((array.dtype.str, at, len(array)))
+            out.append(data + bytes(-len(data) % 8))
+            at += len(out[-1])
+        layout.append(entries)
+    return b"".join(out), layout
+
+
+def open_levels(path: str, layout: list[list[tuple[str, int, int]]]) -> list[Level]:
+    """Map the levels of a file into memory; processes on one machine share the pages."""
+    part = lambda kind, at, n: np.memmap(path, kind, "r", at, (n,)).view(np.ndarray) if n else np.zeros(0, kind)
+    return [Level(*(part(*entry) for entry in entries)) for entries in layout]
+
+
+def score(levels: list[Level], words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Walk the trie along a run of words; ``first`` marks those without a word before them.
+
+    Returns a log10 per word, and whether it still lacks the word's own (unigram) share:
+    then no longer n-gram was found, and the number is the weight of backing off. Unknown
+    words are -1.
+    """
+    gained, open_ = np.zeros(len(words)), np.ones(len(words), bool)
+    context = np.where(first, -1, np.concatenate(([-1], words[:-1])))
+    found, contexts = [], []
+    for level in levels[1:]:
+        contexts.append(context)
+        node = level.find(np.where(words < 0, -1, context), words)
+        found.append(node)
+        context = np.where(first, -1, np.concatenate(([-1], node[:-1])))
+    for k in range(len(found) - 1, -1, -1):
+        hit = open_ & (found[k] >= 0)
+        gained[hit] -= levels[k + 1].logp[found[k][hit]] / STEPS
+        open_ &= ~hit
+        backs = open_ & (contexts[k] >= 0)
+        gained[backs] -= levels[k].back[contexts[k][backs]] / STEPS
+    return gained, open_

@@ -102,6 +102,7 @@ def numbered(hashes: np.ndarray, numbers: np.ndarray, wanted: np.ndarray) -> np.
 
 def train(docs: DataFrame) -> Model:
     """Learn from all texts where ``held_out`` is false."""
+    packed.bounded_batches(docs.sparkSession)
     spark, docs = docs.sparkSession, docs.where(~F.col("held_out"))
     words = stored(counted(docs, lambda texts: tokens(texts)[0], 1), "words")
     n, v, once = words.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()

@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 MOST_COPIES = 3
 BLOCK_BITS = 12
 #: Columns are carried under these names, which no input column should have.
-ROW, NAMELESS, SOURCE, SIZE, PLACE, BLOCK = "_row", "_nameless", "_source", "_size", "_place", "_block"
+ROW, ID, NAMELESS, SOURCE, SIZE, PLACE, BLOCK = "_row", "_id", "_nameless", "_source", "_size", "_place", "_block"
 KEYS = [SOURCE, NAMELESS, BLOCK]
 
 
@@ -58,28 +58,29 @@ def targets(sources: DataFrame) -> DataFrame:
     )
 
 
-def schedule(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """Every document (as struct ``row``) with its size, source total, target and copies.
+def schedule(docs: DataFrame, seed: int = 0, carried: str = "*") -> DataFrame:
+    """Every document (its ``carried`` columns as struct ``row``) with its size, source total, target and copies.
 
-    ``times`` lists the virtual times of the copies that the mix takes: none for a document
+    ``first_time`` is the virtual time of its first copy, and ``times`` lists the virtual times of the copies that the mix takes: none for a document
     behind the cut. A copy counts as served once half of it is, so each source ends within
     half a document of its target. Documents without words are never taken. The order
     depends only on ids, sizes and the seed; rows that agree in all of these are
     interchangeable.
     """
     queued = docs.select(
-        F.struct("*").alias(ROW),
+        F.struct(carried).alias(ROW),
         F.coalesce("source", F.lit("")).alias(SOURCE),
         F.col("source").isNull().alias(NAMELESS),
         word_count("text").alias(SIZE),
         F.xxhash64(F.lit(seed), "doc_id").alias(PLACE),
+        F.col("doc_id").alias(ID),
     ).withColumn(BLOCK, F.shiftright(PLACE, 64 - BLOCK_BITS))
     blocks = queued.groupBy(*KEYS).agg(F.sum(SIZE).alias("block_size"))
     before = W.partitionBy(SOURCE, NAMELESS).orderBy(BLOCK).rowsBetween(W.unboundedPreceding, -1)
     blocks = blocks.withColumn("served", F.coalesce(F.sum("block_size").over(before), F.lit(0)))
     plan = targets(blocks.groupBy(SOURCE, NAMELESS).agg(F.sum("block_size").alias("size")))
     blocks = blocks.join(plan, [SOURCE, NAMELESS]).select(*KEYS, "served", "source_size", "target")
-    within = W.partitionBy(*KEYS).orderBy(PLACE, F.col(f"{ROW}.doc_id"), SIZE).rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy(*KEYS).orderBy(PLACE, ID, SIZE).rowsBetween(W.unboundedPreceding, 0)
     middle = F.col("served") + F.sum(SIZE).over(within) - F.col(SIZE) / 2
     rounds = F.sequence(F.lit(0), F.lit(MOST_COPIES - 1))
     times = F.transform(rounds, lambda n: (F.col("middle") + n * F.col("source_size")) / F.nullif("target", F.lit(0.0)))
@@ -91,6 +92,7 @@ def schedule(docs: DataFrame, seed: int = 0) -> DataFrame:
             F.col(SIZE).alias("size"),
             "source_size",
             "target",
+            F.get(times, F.lit(0)).alias("first_time"),
             F.filter(times, lambda t: (t <= 1) & (F.col(SIZE) > 0)).alias("times"),
         )
     )
@@ -106,11 +108,11 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of each document the mix takes, in the order in which it takes them."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "source", "text")
     return (
-        schedule(docs)
+        schedule(docs, carried="doc_id")
         .select(
             "row.doc_id", "size", "source_size", "target",
             (F.col("size") * F.size("times")).alias("taken"),
-            F.get("times", F.lit(0)).alias("virtual_time"),
+            F.col("first_time").alias("virtual_time"),
         )
-        .orderBy(F.asc_nulls_last("virtual_time"))
+        .orderBy("virtual_time")
     )

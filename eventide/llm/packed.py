@@ -14,6 +14,14 @@ def part_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Have Spark hand at most so many rows to Python at once: they hold whole texts or sets."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(key))
+    if not 0 < now <= rows:
+        spark.conf.set(key, rows)
+
+
 def cuts(sorted_hashes: np.ndarray, parts: int) -> np.ndarray:
     """Bounds of ``parts`` equal ranges of the hash space in sorted unsigned hashes."""
     bits = 8 * sorted_hashes.dtype.itemsize

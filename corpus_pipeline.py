@@ -35,15 +35,8 @@ def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id.
-
-    Repeated rows go too. Rows without an id belong to no group by name, so of them only
-    exact repeats go.
-    """
-    found = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
-    leading = found.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(leading, "doc_id", "left_semi")
-    return named.unionByName(docs.where("doc_id IS NULL")).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near duplicates, that with the smallest id."""
+    return jaccard_join.one_of_each(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

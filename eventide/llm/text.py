@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 U64 = np.uint64
 #: Bytes handled in one go; a longer text is still handled whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 BLANK = np.zeros(256, bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True

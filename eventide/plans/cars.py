@@ -12,6 +12,8 @@ from eventide.operators.scan import Running, block_of_time, running
 from eventide.operators.windows import MICROS
 from eventide.plans.inputs import load
 
+# Epoch milliseconds of the years 1 to 9999, the range of a timestamp.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 # A reading: "(car_id,speed,distance,epoch_ms)" with no spaces.
 READING = r"^\((-?[0-9]+),(-?[0-9]+),(-?[0-9]+(\.[0-9]+)?),(-?[0-9]+)\)$"
 
@@ -29,7 +31,7 @@ def parse_readings(raw: DataFrame) -> DataFrame:
         .when(F.size(F.split(F.expr("substr(line, 2, length(line) - 2)"), ",", -1)) != 4, F.lit("wrong field count"))
         .when(~shaped, F.lit("bad field format"))
         .when(car.isNull() | speed.isNull(), F.lit("integer out of range"))
-        .when(ms.isNull(), F.lit("bad timestamp"))
+        .when(ms.isNull() | ~ms.between(FIRST_MS, LAST_MS), F.lit("bad timestamp"))
     )
     d = raw.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()

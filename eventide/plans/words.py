@@ -68,6 +68,17 @@ SELECT token AS word, count(*) AS frequency FROM t WHERE token <> '' GROUP BY 1
 """
 
 
+def expand_occurrences(totals: DataFrame, slide: int, block: int = 100_000) -> DataFrame:
+    """(word, occurrence) for every ``slide``-th of each word's ``c`` occurrences.
+
+    Expands to blocks first and then within each, so no array grows with the count.
+    """
+    step, wide = F.lit(slide).cast("long"), F.lit(slide * block).cast("long")
+    blocks = totals.select("word", "c", F.explode(F.sequence(step, F.col("c"), wide)).alias("first"))
+    last = F.least(F.col("c"), F.col("first") + wide - step)
+    return blocks.select("word", F.explode(F.sequence("first", last, step)).alias("occurrence"))
+
+
 def count_window_sums(tokens: DataFrame, size: int = 10, slide: int = 5) -> DataFrame:
     """Count windows per word: at every ``slide``-th occurrence, the number of the word's
     occurrences among its last ``size``.
@@ -77,9 +88,7 @@ def count_window_sums(tokens: DataFrame, size: int = 10, slide: int = 5) -> Data
     costs one aggregate row.
     """
     totals = tokens.groupBy(F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("c"))
-    return totals.where(F.col("c") >= slide).select(
-        "word", F.explode(F.sequence(F.lit(slide).cast("long"), F.col("c"), F.lit(slide).cast("long"))).alias("occurrence")
-    ).withColumn("total", F.least(F.col("occurrence"), F.lit(size).cast("long")))
+    return expand_occurrences(totals.where(F.col("c") >= slide), slide).withColumn("total", F.least(F.col("occurrence"), F.lit(size).cast("long")))
 
 
 def count_window_word_sums(spark: SparkSession, base: str) -> DataFrame:

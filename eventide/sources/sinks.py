@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.sources.tables import has_files
+
 # ``send`` receives one batch and returns, per row, an error text or None on success.
 Send = Callable[[pd.DataFrame], "pd.Series"]
 
@@ -57,11 +59,7 @@ def upsert_parquet(df: DataFrame, path: str, keys: list[str], version: str) -> D
     keeping, per key, the row with the largest ``version``; returns the merged table
     (written by the caller, e.g. per micro-batch)."""
     spark = df.sparkSession
-    try:
-        current = spark.read.parquet(path)
-        merged = current.unionByName(df)
-    except Exception:
-        merged = df
+    merged = spark.read.parquet(path).unionByName(df) if has_files(spark, path) else df
     cols = [c for c in merged.columns if c not in keys]
     latest = merged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col(version)).alias("r"))
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])

@@ -36,6 +36,16 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at a path, on any file system that Spark reads.
+
+    Readers ask this to tell "nothing yet" from a failed read, which must not pass for it.
+    """
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(target) and (files.getFileStatus(target).isFile() or len(files.listStatus(target)) > 0)
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Batch read of one table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))

@@ -19,14 +19,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.plans import fraud
 from eventide.plans.inputs import load
-from eventide.sources.tables import SCHEMAS, stream_table
+from eventide.sources.tables import SCHEMAS, has_files, stream_table
 
 
 def _history(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    try:
-        h = spark.read.schema(SCHEMAS["transactions"] + ", batch_id LONG").parquet(path)
-    except Exception:
+    if not has_files(spark, path):
         return None
+    h = spark.read.schema(SCHEMAS["transactions"] + ", batch_id LONG").parquet(path)
     return h.where(F.col("batch_id") < before).drop("batch_id")
 
 

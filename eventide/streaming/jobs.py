@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.text import space_pieces
 from eventide.plans.devices import STATES, _EVENT_INDEX, _NEXT, decode_events
-from eventide.sources.tables import stream_table
+from eventide.sources.tables import has_files, stream_table
 
 
 def _run(query_builder, trigger_once: bool) -> StreamingQuery:
@@ -196,11 +196,9 @@ def rating_store_stream(
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         fresh = batch.dropDuplicates(keys)
-        try:
+        if has_files(s, store):
             known = s.read.parquet(store).where(F.col("batch_id") < batch_id).select(*keys)
             fresh = fresh.join(known, keys, "left_anti")
-        except Exception:
-            pass
         fresh = fresh.persist()
         fresh.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
             f"{store}/batch_id={batch_id}"

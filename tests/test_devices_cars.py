@@ -96,3 +96,11 @@ def test_car_lines_quarantine(spark):
     got = cars.parse_readings(df).orderBy("line_id").collect()
     assert got[0].reject_reason is None and got[0].car_id == 1 and got[0].distance == 10.5
     assert all(r.reject_reason is not None and r.car_id is None for r in got[1:])
+
+
+def test_reading_time_beyond_timestamps_is_rejected(spark):
+    from eventide.plans.cars import parse_readings
+
+    raw = spark.createDataFrame([(1, "(1,50,2.5,17092512000000000)"), (2, "(1,50,2.5,1709251200000)")], "line_id long, line string")
+    got = {r.line_id: (r.reject_reason, r.ts) for r in parse_readings(raw).collect()}
+    assert got[1] == ("bad timestamp", None) and got[2][0] is None

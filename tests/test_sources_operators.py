@@ -92,3 +92,24 @@ def test_published_results_read_back(spark, tmp_path):
     alerts = fraud.amount_rule_alerts(spark, base, output_path=str(tmp_path / "alerts"))
     assert alerts.count() == fraud.amount_rule_alerts(spark, base).count()
     sequences.chained_window_check(spark, sf_dir("0.1"), output_path=str(tmp_path / "chained")).collect()
+
+
+def test_upsert_tells_no_table_from_a_failed_read(spark, tmp_path):
+    import pytest
+
+    from eventide.sources.sinks import upsert_parquet
+
+    new = spark.createDataFrame([(1, "b", 2)], "k int, v string, version int")
+    assert upsert_parquet(new, str(tmp_path / "none"), ["k"], "version").count() == 1
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        upsert_parquet(new, str(tmp_path / "broken"), ["k"], "version").count()
+
+
+def test_occurrences_expand_in_blocks(spark):
+    from eventide.plans.words import expand_occurrences
+
+    totals = spark.createDataFrame([("a", 37), ("b", 5)], "word string, c long")
+    got = sorted(map(tuple, expand_occurrences(totals, 5, block=2).collect()))
+    assert got == [("a", n) for n in range(5, 38, 5)] + [("b", 5)]

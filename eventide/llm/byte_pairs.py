@@ -45,7 +45,7 @@ def transitions() -> tuple[np.ndarray, np.ndarray]:
     """
     after, begins = np.zeros((16, 8), np.uint8), np.ones((16, 8), bool)
     opened = {LETTER: IN_LETTERS, DIGIT: IN_DIGITS, MARK: IN_MARKS, SHORT: ONE_LEFT, LONG: TWO_LEFT,
-              BLANKS: IN_BLANKS, SPACE: JOINING, BREAK: CLOSED}
+              BLANKS: IN_BLANKS, SPACE: JOINING, BREAK: CLOSED}
     for kind, state in opened.items():
         after[kind] = after[kind + 8] = state
     for kind, state in ((LETTER, IN_LETTERS), (DIGIT, IN_DIGITS), (MARK, IN_MARKS)):

@@ -38,7 +38,7 @@ def bucket_counts(texts: text.Texts) -> np.ndarray:
     doc = np.repeat(np.arange(len(texts)), np.diff(texts.offsets))
     whole = doc[starts] == doc[starts + WINDOW - 1]
     row = doc[starts][whole] * BUCKETS
-    back = lambda k: data[WINDOW - 1 - k : len(data) - k]
+    back = lambda k: data[WINDOW - 1 - k : len(data) - k]
     for salt, (a, b, c) in enumerate(TRIPLETS):
         hashed = _SCATTER[_SCATTER[_SCATTER[back(a) ^ np.uint8(37 * salt + 1)] ^ back(b)] ^ back(c)]
         counts += np.bincount(row + (hashed[whole] & (BUCKETS - 1)), minlength=len(counts))

@@ -227,12 +227,12 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             at += len(own)
             lacks, seen = np.frombuffer(row["lacks"], np.int32), count > 0
             used = np.flatnonzero(np.bincount(doc))
-            add = lambda values, kind: np.bincount(doc, values)[used].astype(kind).tobytes()  # noqa: E731, B023
+            add = lambda values, kind: np.bincount(doc, values)[used].astype(kind).tobytes()
             shares = lacks * seen * np.log10(np.maximum(count, 1) * (1 - unseen) / max(n, 1))
             out.append(
                 (row["slice"], used.astype(doc.dtype).tobytes(), add(times * np.log10(count + 0.5), float), add(times * seen, np.int32),
                  add(shares, float), add(lacks * ~seen, np.int32), None, None, None, None, None)
-            )
+            )
         for row in rows.filter(rows["words"].is_null()).to_pylist():
             out.append((row["slice"], *[None] * 5, row["ids"], row["trained"], row["held"], row["tokens"], row["scores"]))
         fields = [f.split() for f in ANSWER.split(", ")]

@@ -143,7 +143,7 @@ def scan(docs: DataFrame, scanner: Scanner) -> DataFrame:
     likely = scored.select(
         "doc_id", "paragraph", "line", "words",
         F.col("prediction").cast("int").alias("class"), F.array_max(probability).alias("probability"),
-    ).where((F.col("class") > 0) & (F.col("probability") >= scanner.least))
+    ).where((F.col("class") > 0) & (F.col("probability") >= scanner.least))
 
     def closeness(notice: str) -> Column:
         template = F.array_distinct(words(F.lit(notice)))
@@ -161,7 +161,7 @@ def scan(docs: DataFrame, scanner: Scanner) -> DataFrame:
         .where(F.col("shared") >= MIN_SHARED)
         .select("doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("class") + 1).alias("family"),
                 "probability", "shared", "line")
-    )
+    )
 
 
 def document_licences(spark: SparkSession, base: str) -> DataFrame:

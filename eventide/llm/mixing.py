@@ -41,7 +41,7 @@ def targets(sources: DataFrame) -> DataFrame:
     everything = W.partitionBy()
     limit = MOST_COPIES * F.col("size")
     by_need = W.orderBy(limit / F.col("weight"), NAMELESS, SOURCE).rowsBetween(W.unboundedPreceding, -1)
-    earlier = lambda c: F.coalesce(F.sum(c).over(by_need), F.lit(0))
+    earlier = lambda c: F.coalesce(F.sum(c).over(by_need), F.lit(0))
     stopped = F.col("stopped")
     return (
         sources.withColumn("weight", (F.row_number().over(W.orderBy(NAMELESS, SOURCE)) - 1) % 3 + 1)
@@ -115,4 +115,4 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
             F.col("first_time").alias("virtual_time"),
         )
         .orderBy("virtual_time")
-    )
+    )

@@ -103,7 +103,7 @@ def build(grams: list[np.ndarray], counts: list[np.ndarray], unseen: float) -> l
         levels.append(
             Level((gram & ((1 << WORD_BITS) - 1)).astype(np.uint32), bits, (np.cumsum(zeros) - zeros).astype(np.uint32),
                   steps(np.log10(np.maximum(chance, 1e-12))), np.zeros(len(gram), np.uint16))
-        )
+        )
         chances.append(chance)
         names.append(gram)
         above, total = gram, count
@@ -126,7 +126,7 @@ def dump(levels: list[Level]) -> tuple[bytes, list[list[tuple[str, int, int]]]]:
 
 def open_levels(path: str, layout: list[list[tuple[str, int, int]]]) -> list[Level]:
     """Map the levels of a file into memory; processes on one machine share the pages."""
-    part = lambda kind, at, n: np.memmap(path, kind, "r", at, (n,)).view(np.ndarray) if n else np.zeros(0, kind)
+    part = lambda kind, at, n: np.memmap(path, kind, "r", at, (n,)).view(np.ndarray) if n else np.zeros(0, kind)
     return [Level(*(part(*entry) for entry in entries)) for entries in layout]
 
 

@@ -72,11 +72,11 @@ def fit(texts: pa.Array, good: np.ndarray, steps: int = 1200, per_text: int = 3,
     With one class only (or no texts) every text gets that class.
     """
     rng = np.random.default_rng(11)
-    normal = lambda *shape: rng.normal(0, 1, shape).astype(np.float32)
+    normal = lambda *shape: rng.normal(0, 1, shape).astype(np.float32)
     net = Network(
         normal(256, BYTE_DIMS), normal(WIDTH * BYTE_DIMS, FILTERS) / 8, np.zeros(FILTERS, np.float32),
         normal(FILTERS) / 8, np.ones(1, np.float32),
-    )
+    )
     if len(np.unique(good)) < 2:
         net.weight[:] = 0
         net.bias[:] = 5 if not len(good) or good[0] else -5

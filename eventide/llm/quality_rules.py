@@ -30,7 +30,7 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 FEATURES = (
     "log_words", "word_length", "symbols", "dup_lines", "repeat_words",
     "upper", "digits", "marks", "distinct_words", "words_per_line",
-)
+)
 #: The score never rises with these.
 FALLING = {FEATURES.index(name): -1 for name in ("symbols", "dup_lines", "repeat_words")}
 
@@ -76,7 +76,7 @@ def statistics(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
     first[1:] = word_keys[order[1:]] != word_keys[order[:-1]]
     distinct = np.bincount(found.doc[order[first]], minlength=len(texts))
 
-    per_doc = lambda table: text.totals(table[data], offsets)
+    per_doc = lambda table: text.totals(table[data], offsets)
     chars = per_doc(LEADS & ~text.BLANK)
     symbols = per_doc(SYMBOLS)
     repeated = text.totals(repeated_words(hashes, found.bounds, REPEAT_WINDOW), found.bounds)
@@ -90,7 +90,7 @@ def statistics(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
             distinct / words, n_words / np.maximum(n_lines, 1),
         ],
         1,
-    )
+    )
     return counts, features
 
 

@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import pytest
 
-from tests.conftest import odd_dir, spark  # noqa: F401
 
 #: Made-up texts with the cases that a corpus holds: null, empty, blank, tied, repeated and long ones.
 TEXTS = [
@@ -11,11 +10,11 @@ TEXTS = [
     "It's we're I'll 'tis ''s x's's !'s  'd\n\n'll\t tab  end  ",
     "naïve café — 123½ ٣٤ 中文字符 emoji 🙂🙂   x",
     "", "   \n\t ", None, "a", "a b", "a b", "word " * 3000, "x" * 5000, "one line\none line\n\none line\r\n",
-]
+]
 
 
 @pytest.fixture(scope="session")
-def docs(spark):  # noqa: F811
+def docs(spark):
     """Rows with a null id, a repeated id, a null source and a column whose name an operator uses too."""
     ids = [*range(len(TEXTS)), None, 0]
     rows = [(i, t, "en", None if k % 5 == 0 else f"s{k % 3}", 7) for k, (i, t) in enumerate(zip(ids, [*TEXTS, TEXTS[0], TEXTS[0]]))]

@@ -17,7 +17,7 @@ import tiktoken
 from eventide.llm import (
     boosting, byte_pairs, fingerprints, jaccard_join, language_model, licences, mixing, quality_classifier,
     quality_rules, samples, text, token_counts, toxicity, vocabulary,
-)
+)
 from tests.conftest import odd_dir, sf_dir
 from tests.llm.conftest import TEXTS
 
@@ -27,7 +27,7 @@ JOBS = [
     quality_rules.document_quality_rules, byte_pairs.document_tokens, fingerprints.document_fingerprints,
     language_model.document_likelihood, licences.document_licences, token_counts.document_token_counts,
     quality_classifier.document_quality, jaccard_join.shingle_components, toxicity.document_toxicity, mixing.source_mix,
-]
+]
 
 
 def lower(t: str) -> str:

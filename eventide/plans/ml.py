@@ -49,12 +49,31 @@ def _impressions(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
+def dense_numbers(df: DataFrame, column: str, number: str, buckets: int = 4096) -> DataFrame:
+    """(column, number): the distinct non-null values numbered 0, 1, 2, ... as integers.
+
+    Values are numbered within hash buckets, each of which starts where the one before
+    ends, so no task orders them all. The same values always get the same numbers.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
+    values = df.where(F.col(column).isNotNull()).select(column, bucket).distinct()
+    sizes = values.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("bucket", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy(column))
+    # One row per bucket: a fixed bound.
+    return values.withColumn("place", place).join(F.broadcast(starts), "bucket").select(
+        column, (F.col("start") + F.col("place") - 1).cast("int").alias(number)
+    )
+
+
 def als_predictions(ratings: DataFrame) -> DataFrame:
     """Explicit ALS (rank 10, 10 iterations, regularisation 0.1) fitted on the train
-    side of the stable split, predicting test rows whose user and product were seen."""
+    side of the stable split, predicting test rows whose user and product were seen.
+
+    The factorisation needs 32-bit ids, so users and products are numbered first."""
     r = rating_split(ratings.where(F.col("score").isNotNull()))
-    int_ids = F.col("user_id").between(-(2**31), 2**31 - 1) & F.col("product_id").between(-(2**31), 2**31 - 1)
-    r = r.where(int_ids).withColumn("u", F.col("user_id").cast("int")).withColumn("p", F.col("product_id").cast("int"))
+    r = r.join(dense_numbers(r, "user_id", "u"), "user_id").join(dense_numbers(r, "product_id", "p"), "product_id")
     train, test = r.where(F.col("split") == "train"), r.where(F.col("split") == "test")
     als = ALS(
         rank=10, maxIter=10, regParam=0.1, userCol="u", itemCol="p", ratingCol="score",

@@ -161,6 +161,36 @@ FROM o WHERE NOT EXISTS (
    AND (p.ts > o.ts OR p.action_id > o.action_id))
 """
 
+
+def order_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Every order id with its orders and payments over the whole log, and whether it is
+    paid, unpaid, paid more than once, or paid without an order."""
+    ordered, paid = F.col("behave") == "order", F.col("behave") == "pay"
+    per_id = load(spark, base, "order_actions").where(ordered | paid).groupBy("order_id").agg(
+        F.count_if(ordered).alias("orders"),
+        F.count_if(paid).alias("payments"),
+        F.min(F.when(ordered, F.col("ts"))).alias("first_order_ts"),
+        F.min(F.when(paid, F.col("ts"))).alias("first_pay_ts"),
+    )
+    status = (
+        F.when(F.col("orders") == 0, "no_order")
+        .when(F.col("payments") == 0, "unpaid")
+        .when(F.col("payments") == 1, "paid")
+        .otherwise("overpaid")
+    )
+    return per_id.withColumn("status", status)
+
+
+ORDER_SETTLEMENT_SQL = """
+WITH c AS (
+  SELECT order_id, count(*) FILTER (behave = 'order') AS orders, count(*) FILTER (behave = 'pay') AS payments,
+         min(ts) FILTER (behave = 'order') AS first_order_ts, min(ts) FILTER (behave = 'pay') AS first_pay_ts
+  FROM order_actions WHERE behave IN ('order', 'pay') GROUP BY 1)
+SELECT *, CASE WHEN orders = 0 THEN 'no_order' WHEN payments = 0 THEN 'unpaid' WHEN payments = 1 THEN 'paid'
+               ELSE 'overpaid' END AS status
+FROM c
+"""
+
 # Layout of a nested order message: an order with one nullable item holding a nullable link.
 NESTED_ORDER_SCHEMA = (
     "transaction_id STRING, order_time TIMESTAMP, "

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.windows import MICROS, floor_time, plus_micros
 from eventide.plans.inputs import load
+from eventide.sources.sinks import staged
 
 SECOND = MICROS
 HOUR = 3600 * MICROS
@@ -165,6 +166,73 @@ WHERE payment_type = 'CSH' AND payment_amount < 2
 """
 
 
+def account_triangles(pairs: DataFrame) -> DataFrame:
+    """(span, x, y, z): every three accounts that all dealt with each other in a time span.
+
+    ``pairs`` holds (span, a, b) with a < b, once each. A pair points from the account with
+    fewer partners to the one with more, so that hubs start few of the paths to be closed.
+    """
+    ends = pairs.select("span", F.explode(F.array("a", "b")).alias("account"))
+    partners = ends.groupBy("span", "account").agg(F.count(F.lit(1)).alias("n"))
+    of_a = partners.select("span", F.col("account").alias("a"), F.struct("n", "account").alias("rank_a"))
+    of_b = partners.select("span", F.col("account").alias("b"), F.struct("n", "account").alias("rank_b"))
+    ranked = pairs.join(of_a, ["span", "a"]).join(of_b, ["span", "b"])
+    first, last = F.least("rank_a", "rank_b")["account"], F.greatest("rank_a", "rank_b")["account"]
+    pointed = ranked.select("span", first.alias("x"), last.alias("a"))
+    paths = pointed.join(pointed.withColumnRenamed("a", "b"), ["span", "x"]).where("a < b")
+    return paths.join(pairs, ["span", "a", "b"]).select("span", "x", F.col("a").alias("y"), F.col("b").alias("z"))
+
+
+def payment_circles(tx: DataFrame, within_micros: int = DAY) -> DataFrame:
+    """Money sent from A to B, on to C and back to A, in this order and within the time.
+
+    Spans are two periods long and overlap, so each circle lies in the span in which it
+    starts. Accounts in a circle are found first, and only their payments are joined.
+    """
+    period = F.floor(F.unix_micros("at") / F.lit(within_micros)).cast("long")
+    paid = tx.where("payee_id != beneficiary_id").dropDuplicates(["transaction_id"]).select(
+        F.col("transaction_id").alias("id"), F.col("payee_id").alias("source"),
+        F.col("beneficiary_id").alias("target"), F.col("event_time").alias("at"),
+    )
+    paid = staged(paid.withColumn("period", period), "payments").withColumn(
+        "span", F.explode(F.array(F.col("period") - 1, F.col("period")))
+    )
+    pairs = paid.select("span", F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b")).distinct()
+    orders = [("x", "y", "z"), ("y", "z", "x"), ("z", "x", "y"), ("x", "z", "y"), ("z", "y", "x"), ("y", "x", "z")]
+    ways = F.array(*[F.struct(*[F.col(c).alias(f"account_{n}") for c, n in zip(way, "abc")]) for way in orders])
+    circles = account_triangles(pairs).select("span", F.inline(ways))
+
+    def leg(source: str, target: str, name: str, at: str) -> DataFrame:
+        return paid.select(
+            "span", F.col("source").alias(source), F.col("target").alias(target), F.col("id").alias(name),
+            F.col("at").alias(at), F.col("period").alias(f"{name}_period"),
+        )
+
+    first = leg("account_a", "account_b", "first_id", "started_at").where("first_id_period = span")
+    second = leg("account_b", "account_c", "second_id", "passed_at")
+    third = leg("account_c", "account_a", "third_id", "ended_at")
+    begun = circles.join(first, ["span", "account_a", "account_b"]).join(second, ["span", "account_b", "account_c"])
+    closed = begun.where("started_at < passed_at").join(third, ["span", "account_c", "account_a"])
+    took = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    return closed.where((F.col("passed_at") < F.col("ended_at")) & (took <= within_micros)).select(
+        "first_id", "second_id", "third_id", "account_a", "account_b", "account_c", "started_at", "ended_at"
+    )
+
+
+def circular_payments(spark: SparkSession, base: str) -> DataFrame:
+    """Money that returns to its sender through two other accounts within a day."""
+    return payment_circles(_tx(spark, base))
+
+
+CIRCULAR_PAYMENTS_SQL = """
+WITH p AS (SELECT DISTINCT transaction_id AS id, payee_id AS s, beneficiary_id AS t, event_time AS at FROM transactions)
+SELECT a.id AS first_id, b.id AS second_id, c.id AS third_id, a.s AS account_a, b.s AS account_b, c.s AS account_c,
+       a.at AS started_at, c.at AS ended_at
+FROM p a JOIN p b ON a.t = b.s AND a.at < b.at JOIN p c ON b.t = c.s AND c.t = a.s AND b.at < c.at
+WHERE a.s <> a.t AND b.s <> b.t AND c.s <> c.t AND c.at <= a.at + INTERVAL 24 HOUR
+"""
+
+
 def pass_through_with_mean(tx: DataFrame, sink_format: str = "noop", path: str | None = None) -> dict:
     """Writes payments through unchanged while an observation gathers the row count, the
     count of amounts and their mean in the same pass; returns the metric."""

@@ -19,6 +19,7 @@ from eventide.operators.joins import broadcast_if_small
 from eventide.operators.scan import Running, block_of_position, previous, running
 from eventide.operators.windows import MICROS, floor_time, plus_micros, trailing_count
 from eventide.plans.inputs import load
+from eventide.sources.sinks import publish
 
 SECOND = MICROS
 HOUR = 3600 * MICROS
@@ -120,6 +121,20 @@ SELECT item_id, count(*) AS events FROM user_behavior GROUP BY 1
 """
 
 
+def item_count_lookups(
+    spark: SparkSession, base: str, item_ids: Sequence[int] = (1000000, 1000038, 1000078, 999999, -1)
+) -> DataFrame:
+    """Event counts of the requested items, once per distinct id; 0 for an unseen one."""
+    wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(item_ids)], "item_id long")
+    return lookup_item_counts(item_event_counts(spark, base), wanted)
+
+
+ITEM_COUNT_LOOKUPS_SQL = """
+SELECT r.item_id, (SELECT count(*) FROM user_behavior b WHERE b.item_id = r.item_id) AS events
+FROM (VALUES (1000000), (1000038), (1000078), (999999), (-1)) r(item_id)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Behaviour patterns
 # ---------------------------------------------------------------------------
@@ -405,6 +420,25 @@ FROM routed
 """
 
 
+def late_behavior_side_output(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:
+    """The rows that missed their user's 3 s window, with the watermark they arrived behind."""
+    d = with_watermark_column(_behavior(spark, base).where(F.col("user_id").isNotNull()))
+    d = d.withColumn("window_start", floor_time("ts", 3 * SECOND))
+    late = d.where(plus_micros("window_start", 3 * SECOND - 1000) <= F.col("watermark"))
+    columns = ["arrival_id", "user_id", "item_id", "category_id", "behavior", "ts", "window_start", "watermark"]
+    return publish(late.select(*columns), output_path)
+
+
+LATE_BEHAVIOR_SIDE_OUTPUT_SQL = """
+WITH w AS (
+  SELECT arrival_id, user_id, item_id, category_id, behavior, ts,
+         to_timestamp(floor(epoch_ms(ts) / 3000) * 3) AS window_start,
+         max(ts) OVER (ORDER BY arrival_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS watermark
+  FROM user_behavior WHERE user_id IS NOT NULL)
+SELECT * FROM w WHERE window_start + INTERVAL 3 SECOND - INTERVAL 1 MILLISECOND <= watermark
+"""
+
+
 def window_refirings(spark: SparkSession, base: str) -> DataFrame:
     """Firings of per-user 3 s windows with 2 s allowed lateness.
 
@@ -552,14 +586,18 @@ def category_name(parent: F.Column) -> F.Column:
     return expr
 
 
+def with_category_names(events: DataFrame, dim: DataFrame) -> DataFrame:
+    """Events with the name of their parent category: one row per listing of the category
+    in the dimension, or one with the name for others when it is not listed."""
+    joined = events.join(broadcast_if_small(dim), F.col("category_id") == F.col("sub_category_id"), "left")
+    return joined.withColumn("category_name", category_name(F.col("parent_category_id")))
+
+
 def category_purchase_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Purchases per named parent category, via a lookup join to the category dimension."""
     buys = _behavior(spark, base).where(F.col("behavior") == "buy").select("category_id")
-    dim = broadcast_if_small(load(spark, base, "category_dim"))
-    joined = buys.join(dim, buys.category_id == dim.sub_category_id, "left")
-    return joined.groupBy(category_name(F.col("parent_category_id")).alias("category_name")).agg(
-        F.count(F.lit(1)).alias("buy_cnt")
-    )
+    named = with_category_names(buys, load(spark, base, "category_dim"))
+    return named.groupBy("category_name").agg(F.count(F.lit(1)).alias("buy_cnt"))
 
 
 CATEGORY_PURCHASE_RANKING_SQL = """

@@ -3,7 +3,9 @@ counts, count windows, side outputs and an asynchronous lookup."""
 
 from __future__ import annotations
 
-import concurrent.futures as cf
+import queue
+import threading
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -187,27 +189,50 @@ def enrich_async(
     schema = f"{', '.join(f'`{c}` {t}' for c, t in df.dtypes)}, `{out}` {out_type}"
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
-            for pdf in batches:
-                futures = [pool.submit(lookup, v) for v in pdf[key].tolist()]
-                results = []
-                order = futures if ordered else list(cf.as_completed(futures, timeout=None))
-                index = {id(f): i for i, f in enumerate(futures)}
-                rows = []
-                for f in order:
-                    try:
-                        r = f.result(timeout=timeout_seconds)
-                    except Exception:
-                        r = None
-                    results.append(r)
-                    rows.append(index[id(f)])
-                res = pdf.iloc[rows].reset_index(drop=True)
-                res[out] = results
-                yield res
+        for pdf in batches:
+            answers = list(answers_in_time(lookup, pdf[key].tolist(), capacity, timeout_seconds))
+            if ordered:
+                answers.sort(key=lambda a: a[0])
+            res = pdf.iloc[[i for i, _ in answers]].reset_index(drop=True)
+            res[out] = pd.Series([answer for _, answer in answers], dtype=object)
+            yield res
 
     return df.mapInPandas(run, schema)
 
 
+def answers_in_time(
+    lookup: Callable[[object], object], values: list, capacity: int, timeout_seconds: float
+) -> Iterator[tuple[int, object]]:
+    """(position, answer) of each value as calls end; None when a call fails or is too slow.
+
+    Every call has a daemon thread of its own, so one that hangs holds up neither the
+    others nor the end of the task; its answer is ignored if it comes after all.
+    """
+    ended: queue.SimpleQueue = queue.SimpleQueue()
+
+    def call(i: int, value: object) -> None:
+        try:
+            answer = lookup(value)
+        except Exception:
+            answer = None
+        ended.put((i, answer))
+
+    deadlines: dict[int, float] = {}  # of the calls in flight, oldest first
+    started = 0
+    while started < len(values) or deadlines:
+        while started < len(values) and len(deadlines) < capacity:
+            deadlines[started] = time.monotonic() + timeout_seconds
+            threading.Thread(target=call, args=(started, values[started]), daemon=True).start()
+            started += 1
+        oldest = next(iter(deadlines))
+        try:
+            i, answer = ended.get(timeout=max(0.0, deadlines[oldest] - time.monotonic()))
+        except queue.Empty:
+            i, answer = oldest, None
+        if deadlines.pop(i, None) is not None:
+            yield i, answer
+
+
 def line_size_class(line: object) -> str:
     """Lookup used by the enrichment job: classifies a line by its word count, as a
     remote text service would (short, medium, long or empty)."""

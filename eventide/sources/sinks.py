@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import scratch_path
 from eventide.sources.tables import has_files
 
 # ``send`` receives one batch and returns, per row, an error text or None on success.
@@ -65,6 +66,14 @@ def upsert_parquet(df: DataFrame, path: str, keys: list[str], version: str) -> D
     return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Writes an intermediate table to the scratch folder and reads it back: it is computed
+    once, and the plans that follow know its size when they choose a join."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def publish(df: DataFrame, path: str | None, partition_by: str | None = None) -> DataFrame:
     """Writes a job's result as a Parquet table at ``path`` (replacing the previous
     result) and returns the table read back, so the result is computed once; without a

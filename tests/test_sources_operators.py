@@ -82,6 +82,21 @@ def test_async_enrichment_order_and_timeout(spark):
     assert timed_out[3] is None and timed_out[0] == "r0"
 
 
+def test_calls_that_hang_hold_up_nothing():
+    import threading
+    import time
+
+    from eventide.plans.words import answers_in_time
+
+    def lookup(v):
+        # Made-up remote call that never answers for odd values.
+        return threading.Event().wait() if v % 2 else v * 10
+
+    start = time.monotonic()
+    got = dict(answers_in_time(lookup, list(range(8)), 2, 0.1))
+    assert got == {i: None if i % 2 else i * 10 for i in range(8)} and time.monotonic() - start < 2
+
+
 def test_published_results_read_back(spark, tmp_path):
     from eventide.plans import fraud, recommend, sequences
     from tests.conftest import sf_dir

@@ -89,6 +89,14 @@ def vectors(lines: DataFrame) -> DataFrame:
     return hashing.transform(lines.withColumn("terms", with_terms(F.col("words"))))
 
 
+def computed_once(**columns: Column) -> Column:
+    """Columns from a generator: a later filter on them then reuses their values.
+
+    Spark would copy plain columns into the filter, and so read each line many times.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
 @dataclass
 class Scanner:
     model: LogisticRegressionModel
@@ -98,7 +106,7 @@ class Scanner:
 def paragraphs(docs: DataFrame) -> DataFrame:
     """Lines with words as (doc_id, paragraph, line, words); null and empty texts have none."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.withColumn("words", words(F.col("line"))).where(F.size("words") > 0)
+    return lines.select("*", computed_once(words=words(F.col("line")))).where(F.size("words") > 0)
 
 
 def fit(docs: DataFrame, sample: int = 20_000, false_rate: float = 0.0005) -> Scanner:
@@ -139,11 +147,10 @@ def scan(docs: DataFrame, scanner: Scanner) -> DataFrame:
     line's words that the notice has if that is less.
     """
     scored = scanner.model.transform(vectors(paragraphs(docs)))
-    probability = vector_to_array("probability")
-    likely = scored.select(
-        "doc_id", "paragraph", "line", "words",
-        F.col("prediction").cast("int").alias("class"), F.array_max(probability).alias("probability"),
-    ).where((F.col("class") > 0) & (F.col("probability") >= scanner.least))
+    verdict = computed_once(
+        **{"class": F.col("prediction").cast("int"), "probability": F.array_max(vector_to_array("probability"))}
+    )
+    likely = scored.select("doc_id", "paragraph", "line", "words", verdict).where((F.col("class") > 0) & (F.col("probability") >= scanner.least))
 
     def closeness(notice: str) -> Column:
         template = F.array_distinct(words(F.lit(notice)))

@@ -28,8 +28,11 @@ def keep_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def keep_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the byte-level network does not take for bad ones."""
-    net = quality_classifier.fit_on(docs, labels(spark, sf_dir))
+    """Documents that the byte-level network does not take for bad ones.
+
+    It learns from the whole documents table: the rules have dropped most bad examples.
+    """
+    net = quality_classifier.fit_on(spark.read.parquet(f"{sf_dir}/documents.parquet"), labels(spark, sf_dir))
     scored = docs.select(F.struct("*").alias("row"), quality_classifier.quality("text", net).alias("score"))
     return scored.where(F.col("score") >= quality_classifier.THRESHOLD).select("row.*")
 

@@ -1,37 +1,42 @@
 """Scores documents with language models learned from the same table.
 
 Two scores per text, both log10 probabilities of its lower-cased words and its end. The
-base score is that of smoothed word counts. The model's score comes from an n-gram trie
-(``ngram_trie``); where that has no longer n-gram, it backs off to the word's exact count.
-To both, all unseen words are one more word; the model gives it the share of words that
-the training texts have once.
-
-Word counts are exact over all training documents, however many words there are. They
-never meet in one place: each slice of texts sends its words to the tasks that count them,
-by ranges of the word hash, and gets the sums for its documents back. All n-grams are
-counted likewise. The trie holds those that make up a fixed share of the text or more, so
-its size is bounded.
+base score is that of smoothed word counts. The model's score looks at up to two words
+before each word: the share of a word after its context is smoothed with its share after
+the shorter context, which counts like ``PRIOR`` more occurrences of the context. To both,
+all unseen words are one more word; the model gives it the share of words that the
+training texts have once.
+
+Counts of words, pairs and triples are exact over all training documents, however many
+there are, and none is left out for being rare. They never meet in one place: each portion
+of the documents sends its own counts to the tasks that add them up, by ranges of the hash,
+and gets the sums back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles, TaskContext
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm import ngram_trie, packed, samples, text
-from eventide.llm.components import stored
-from eventide.session import scratch_path
+from eventide.llm import packed, samples, text
 
-#: N-grams in the trie make up this share of all words or more: 500,000 of each length at most.
-LEAST_SHARE = 2e-6
+ORDER = 3
+PRIOR = 200.0
+#: Text handled in one go: runs of words that repeat within it are sent once.
+PORTION_BYTES = 4 << 20
 HELD_KEYS = 3_000_000
 END_HASH = text.U64(1)
+#: Runs of two words and more keep the upper 56 bits of their hash. Two of 10 billion runs
+#: then share a key with a chance of 1.4e-7 for each run.
+RUN_BITS = ~text.U64(0xFF)
+_STEP = text.U64(0xD6E8FEB86659FD93)
 
 
 def tokens(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -41,8 +46,8 @@ def tokens(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(hashes, found.bounds[1:], END_HASH), found.bounds + np.arange(len(found.bounds))
 
 
-def counted(docs: DataFrame, keys: Callable[[text.Texts], np.ndarray], least: float) -> DataFrame:
-    """(key, n) of all 64-bit keys that occur ``least`` times or more in the texts.
+def counted(docs: DataFrame) -> DataFrame:
+    """(key, n) of the hashes of all words in the texts.
 
     Tasks count on their own first and send ranges of sorted keys on.
     """
@@ -62,7 +67,7 @@ def counted(docs: DataFrame, keys: Callable[[text.Texts], np.ndarray], least: fl
         distinct, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for part in text.slices(batch["text"]):
-                new, n = np.unique(keys(text.load(part)), return_counts=True)
+                new, n = np.unique(tokens(text.load(part))[0], return_counts=True)
                 both, owner = np.unique(np.concatenate([distinct, new]), return_inverse=True)
                 counts = np.bincount(owner, np.concatenate([counts, n]), len(both)).astype(np.int64)
                 distinct = both
@@ -74,198 +79,136 @@ def counted(docs: DataFrame, keys: Callable[[text.Texts], np.ndarray], least: fl
     def total(rows: pa.Table) -> pa.Table:
         distinct, owner = np.unique(np.concatenate(packed.blocks(rows["keys"], np.uint64)), return_inverse=True)
         counts = np.bincount(owner, np.concatenate(packed.blocks(rows["counts"], np.int32)), len(distinct)).astype(np.int64)
-        often = counts >= least
-        return pa.table({"key": distinct[often].view(np.int64), "n": counts[often]})
+        return pa.table({"key": distinct.view(np.int64), "n": counts})
 
     return docs.select("text").mapInArrow(count, "part int, keys binary, counts binary").groupBy("part").applyInArrow(total, "key long, n long")
 
 
+def runs(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the runs of 1 to ORDER words that end at each word, and each text's bounds.
+
+    The key is 0 where a text has no such run.
+    """
+    found, bounds = tokens(texts)
+    place = np.arange(len(found)) - np.repeat(bounds[:-1], np.diff(bounds))
+    keys = np.zeros((ORDER, len(found)), np.uint64)
+    keys[0] = found
+    for k in range(1, ORDER):
+        keys[k, 1:] = text.mix(keys[k - 1, :-1] * _STEP + found[1:]) & RUN_BITS
+        keys[k, place < k] = 0
+    return keys, bounds
+
+
 @dataclass
-class Model:
-    """The trie, the hash of each numbered word in order, and totals of the training texts."""
+class Totals:
+    """Words and distinct words of the training texts, and the share left to unseen words."""
 
-    levels: list[ngram_trie.Level]
-    hashes: np.ndarray
-    numbers: np.ndarray
     tokens: int
     words: int
     unseen: float
 
 
-def numbered(hashes: np.ndarray, numbers: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Number of each wanted word, or -1; ``hashes`` are sorted."""
-    if not len(hashes):
-        return np.full(len(wanted), -1, np.int64)
-    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
-    return np.where(hashes[at] == wanted, numbers[at], -1)
-
-
-def train(docs: DataFrame) -> Model:
-    """Learn from all texts where ``held_out`` is false."""
+def train(docs: DataFrame) -> Totals:
+    """Totals of all texts where ``held_out`` is false."""
     packed.bounded_batches(docs.sparkSession)
-    spark, docs = docs.sparkSession, docs.where(~F.col("held_out"))
-    words = stored(counted(docs, lambda texts: tokens(texts)[0], 1), "words")
+    words = counted(docs.where(~F.col("held_out")))
     n, v, once = words.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
-    n, least = n or 0, max(2.0, LEAST_SHARE * (n or 0))
-    common = words.where(F.col("n") >= least).toArrow()
-    hashes, counts = common["key"].to_numpy().view(np.uint64), common["n"].to_numpy()
-    order = np.argsort(hashes)
-    hashes, counts = hashes[order], counts[order]
-    shared = spark.sparkContext.broadcast(hashes)
-
-    def grams(texts: text.Texts) -> np.ndarray:
-        """Runs of 2 to ORDER numbered words, as numbers, with the length less one in the top bits."""
-        found, bounds = tokens(texts)
-        word = numbered(shared.value, np.arange(len(shared.value)), found)
-        place = np.arange(len(found)) - np.repeat(bounds[:-1], np.diff(bounds))
-        gram, whole, out = word.copy(), word >= 0, []
-        for size in range(2, ngram_trie.ORDER + 1):
-            step = size - 1
-            whole[step:] &= word[: len(word) - step] >= 0
-            gram[step:] |= word[: len(word) - step] << ngram_trie.WORD_BITS * step
-            out.append(gram[whole & (place >= step)] | step << 61)
-        return np.concatenate(out).view(np.uint64)
-
-    longer = counted(docs, grams, least).toArrow()
-    keys, times = longer["key"].to_numpy(), longer["n"].to_numpy()
-    size = keys.view(np.uint64) >> text.U64(61)
-    by_size = [size == k for k in range(1, ngram_trie.ORDER)]
-    unseen = min(max(once / max(n, 1), 1e-6), 0.5)
-    levels = ngram_trie.build(
-        [np.arange(len(hashes)), *(keys[s] & ((1 << 60) - 1) for s in by_size)],
-        [np.append(counts, n - counts.sum()), *(times[s] for s in by_size)],
-        unseen,
-    )
-    return Model(levels, hashes, np.arange(len(hashes)), n, v, unseen)
-
-
-def share_file(spark: SparkSession, data: bytes, name: str) -> str:
-    """Put bytes into the shared scratch folder and have every executor fetch them as a file."""
-    path = scratch_path(spark, name)
-    jvm = spark.sparkContext._jvm
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    out = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target)
-    for at in range(0, len(data), 1 << 22):
-        out.write(bytearray(data[at : at + (1 << 22)]))
-    out.close()
-    spark.sparkContext.addFile(path)
-    return path.rsplit("/", 1)[-1]
-
-
-REQUEST = "part int, slice long, words binary, trained binary, uses binary, docs binary, times binary, lacks binary, ids binary, held binary, tokens binary, scores binary"
-ANSWER = "slice long, docs binary, sums binary, known binary, shares binary, fresh binary, ids binary, nulls binary, held binary, tokens binary, scores binary"
-
-
-def score(docs: DataFrame, model: Model) -> DataFrame:
+    return Totals(n or 0, v, min(max(once / max(n or 0, 1), 1e-6), 0.5))
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a task in portions of about PORTION_BYTES of text, each with its number."""
+    number, held, size = TaskContext.get().partitionId() << 32, [], 0
+    for batch in batches:
+        at = 0
+        for part in text.slices(batch["text"]):
+            held.append(batch.slice(at, len(part)))
+            at += len(part)
+            size += pc.sum(pc.binary_length(part)).as_py() or 0
+            if size >= PORTION_BYTES:
+                yield number, pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+                number, held, size = number + 1, [], 0
+    if held:
+        yield number, pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+
+
+def chances(keys: np.ndarray, seen: np.ndarray, totals: Totals) -> np.ndarray:
+    """Probability of each word after those before it, from the counts of the runs that end there."""
+    chance = np.where(seen[0] > 0, seen[0] * (1 - totals.unseen) / max(totals.tokens, 1), totals.unseen)
+    for k in range(1, ORDER):
+        context = np.concatenate(([0], seen[k - 1, :-1]))
+        chance = np.where(keys[k] != 0, (seen[k] + PRIOR * chance) / (context + PRIOR), chance)
+    return chance
+
+
+def score(docs: DataFrame, totals: Totals) -> DataFrame:
     """Scores of all documents (doc_id, text, held_out) as doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score and score.
 
     A null or empty text is its end alone. The input must give the same rows in the same
     order when read again, as files do.
     """
-    spark = docs.sparkSession
-    parts = packed.part_count(spark)
-    data, layout = ngram_trie.dump(model.levels)
-    name = share_file(spark, data, "trie")
-    vocabulary = spark.sparkContext.broadcast(model.hashes)
-    n, v, unseen = model.tokens, model.words, model.unseen
-    kinds = [("part", pa.int32()), ("slice", pa.int64())] + [(c.split()[0], pa.binary()) for c in REQUEST.split(", ")[2:]]
+    parts = packed.part_count(docs.sparkSession)
+    docs = docs.select("doc_id", "text", "held_out")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each slice and range of word hashes: the words and where they are used.
-
-        One more row per slice holds what is known of its documents already.
-        """
-        levels = ngram_trie.open_levels(SparkFiles.get(name), layout)
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            at = 0
-            for part in text.slices(batch["text"]):
-                rows = batch.slice(at, len(part))
-                at += len(part)
-                number += 1
-                held = rows["held_out"].to_numpy(zero_copy_only=False).astype(bool)
-                texts = text.load(part)
-                found, bounds = tokens(texts)
-                distinct, word = np.unique(found, return_inverse=True)
-                known = numbered(vocabulary.value, np.arange(len(vocabulary.value)), distinct)
-                first = np.zeros(len(found), bool)
-                first[bounds[:-1]] = True
-                gained, lacking = ngram_trie.score(levels, known[word], first)
-                scores = text.totals(gained, bounds)
-                doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
-                use, owner, times = np.unique(word * len(texts) + doc, return_inverse=True, return_counts=True)
-                lacks = np.bincount(owner, lacking, len(use)).astype(np.int32)
-                word, doc = use // len(texts), use % len(texts)
-                trained = np.bincount(word, times * ~held[doc], len(distinct)).astype(np.int32)
-                uses = np.bincount(word, minlength=len(distinct)).astype(np.int32)
-                cut, ends = packed.cuts(distinct, parts), np.concatenate(([0], np.cumsum(uses)))
-                small = np.uint16 if len(texts) <= 65536 else np.uint32
-                out = []
-                for i in np.flatnonzero(np.diff(cut)):
-                    a, b = cut[i], cut[i + 1]
-                    inside = slice(ends[a], ends[b])
-                    cells = (distinct[a:b], trained[a:b], uses[a:b], doc[inside].astype(small), times[inside].astype(np.int32), lacks[inside])
-                    out.append((int(i), number, *(c.tobytes() for c in cells), None, None, None, None))
-                ids = rows["doc_id"].cast(pa.int64())
-                valid = np.asarray(ids.is_valid()).tobytes()
-                home = (ids.fill_null(0).to_numpy().tobytes(), held.tobytes(), np.diff(bounds).tobytes(), scores.tobytes())
-                out.append((int(number % parts), number, None, valid, None, None, None, None, *home))
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, (_, k) in zip(zip(*out), kinds)], [n for n, _ in kinds])
+        """For each portion and range of keys: the keys and how often training texts have them."""
+        for number, rows in portions(batches):
+            keys, bounds = runs(text.load(rows["text"]))
+            trained = ~np.repeat(rows["held_out"].to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
+            distinct, place = np.unique(keys.ravel(), return_inverse=True)
+            counts = np.bincount(place, np.tile(trained, ORDER), len(distinct)).astype(np.int32)
+            cut = packed.cuts(distinct, parts)
+            used = np.flatnonzero(np.diff(cut))
+            cells = [[packed.planes(a[cut[i] : cut[i + 1]]) for i in used] for a in (distinct, counts)]
+            yield pa.RecordBatch.from_pydict(
+                {"part": pa.array(used, pa.int32()), "portion": pa.array([number] * len(used), pa.int64()),
+                 "keys": pa.array(cells[0], pa.binary()), "counts": pa.array(cells[1], pa.binary())}
+            )
 
     def answer(rows: pa.Table) -> pa.Table:
-        """Sum up the training counts of a range of words; return each document's share."""
-        asked = rows.filter(rows["words"].is_valid())
-        words, trained = packed.blocks(asked["words"], np.uint64), packed.blocks(asked["trained"], np.int32)
-        distinct, place = np.unique(np.concatenate(words), return_inverse=True) if words else (np.zeros(0, np.uint64), [])
-        counts = np.bincount(place, np.concatenate(trained), len(distinct)) if words else np.zeros(0)
-        out, at = [], 0
-        for row, own in zip(asked.select(["slice", "uses", "docs", "times", "lacks"]).to_pylist(), words):
-            uses, times = np.frombuffer(row["uses"], np.int32), np.frombuffer(row["times"], np.int32)
-            doc = np.frombuffer(row["docs"], np.uint16 if len(row["docs"]) == 2 * len(times) else np.uint32)
-            count = np.repeat(counts[place[at : at + len(own)]], uses)
-            at += len(own)
-            lacks, seen = np.frombuffer(row["lacks"], np.int32), count > 0
-            used = np.flatnonzero(np.bincount(doc))
-            add = lambda values, kind: np.bincount(doc, values)[used].astype(kind).tobytes()
-            shares = lacks * seen * np.log10(np.maximum(count, 1) * (1 - unseen) / max(n, 1))
-            out.append(
-                (row["slice"], used.astype(doc.dtype).tobytes(), add(times * np.log10(count + 0.5), float), add(times * seen, np.int32),
-                 add(shares, float), add(lacks * ~seen, np.int32), None, None, None, None, None)
+        """The sums over all portions, for each portion's keys in their order."""
+        keys = [packed.from_planes(k, np.uint64) for k in rows["keys"]]
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([packed.from_planes(c, np.int32) for c in rows["counts"]]), len(distinct))
+        sums = np.split(counts.astype(np.int64)[place], np.cumsum([len(k) for k in keys])[:-1])
+        return pa.table(
+            {"portion": rows["portion"], "part": rows["part"], "sums": pa.array([packed.planes(s) for s in sums], pa.binary())}
+        )
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each portion, compressed."""
+        for number, rows in portions(batches):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.RecordBatch.from_pydict(
+                {"portion": pa.array([number], pa.int64()), "rows": pa.array([out.getvalue().to_pybytes()], pa.binary())}
             )
-        for row in rows.filter(rows["words"].is_null()).to_pylist():
-            out.append((row["slice"], *[None] * 5, row["ids"], row["trained"], row["held"], row["tokens"], row["scores"]))
-        fields = [f.split() for f in ANSWER.split(", ")]
-        return pa.table({n: pa.array(c, pa.binary() if k == "binary" else pa.int64()) for c, (n, k) in zip(zip(*out), fields)})
-
-    answers = stored(docs.select("doc_id", "text", "held_out").mapInArrow(ask, REQUEST).groupBy("part").applyInArrow(answer, ANSWER), "answers")
-
-    def gather(rows: pa.Table) -> pa.Table:
-        """Add up the answers to one slice."""
-        home = rows.filter(rows["ids"].is_valid()).slice(0, 1).to_pylist()[0]
-        ids = np.frombuffer(home["ids"], np.int64)
-        sums, shares, known, fresh = (np.zeros(len(ids), kind) for kind in (float, float, np.int64, np.int64))
-        for row in rows.filter(rows["ids"].is_null()).sort_by("docs").to_pylist():
-            share = np.frombuffer(row["sums"], np.float64)
-            doc = np.frombuffer(row["docs"], np.uint16 if len(row["docs"]) == 2 * len(share) else np.uint32)
-            sums[doc] += share
-            known[doc] += np.frombuffer(row["known"], np.int32)
-            shares[doc] += np.frombuffer(row["shares"], np.float64)
-            fresh[doc] += np.frombuffer(row["fresh"], np.int32)
-        tokens = np.frombuffer(home["tokens"], np.int64)
+
+    def gather(sent: pa.Table, answers: pa.Table) -> pa.Table:
+        """Score the documents of one portion with the sums for its keys."""
+        own = pa.ipc.open_stream(sent["rows"][0].as_buffer()).read_all().to_batches()[0]
+        keys, bounds = runs(text.load(own["text"]))
+        sums = np.concatenate([packed.from_planes(s, np.int64) for s in answers.sort_by("part")["sums"]])
+        seen = sums[np.unique(keys.ravel(), return_inverse=True)[1]].reshape(keys.shape)
+        n, v, length = totals.tokens, totals.words, np.diff(bounds)
         return pa.table(
             {
-                "doc_id": pa.array(ids, mask=~np.frombuffer(home["nulls"], bool)),
-                "held_out": pa.array(np.frombuffer(home["held"], bool)),
-                "n_tokens": tokens,
-                "n_known": known,
-                "train_tokens": np.full(len(ids), n, np.int64),
-                "base_score": sums - tokens * np.log10(n + 0.5 * (v + 1)),
-                "score": np.frombuffer(home["scores"], np.float64) + shares + fresh * np.log10(unseen),
+                "doc_id": own["doc_id"].cast(pa.int64()),
+                "held_out": own["held_out"],
+                "n_tokens": length,
+                "n_known": text.totals((seen[0] > 0).astype(np.int64), bounds),
+                "train_tokens": np.full(len(length), n, np.int64),
+                "base_score": text.totals(np.log10(seen[0] + 0.5), bounds) - length * np.log10(n + 0.5 * (v + 1)),
+                "score": text.totals(np.log10(chances(keys, seen, totals)), bounds),
             }
         )
 
-    return answers.groupBy("slice").applyInArrow(
+    asked = docs.mapInArrow(ask, "part int, portion long, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "portion long, part int, sums binary")
+    sent = docs.mapInArrow(send, "portion long, rows binary")
+    return sent.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
         gather,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -46,3 +46,14 @@ def unpack(data: bytes | memoryview) -> np.ndarray:
 def blocks(column: pa.ChunkedArray | pa.Array, dtype: type) -> list[np.ndarray]:
     """The values of each binary cell."""
     return [np.frombuffer(cell.as_buffer(), dtype) for cell in column]
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Values as all their first bytes, then all second ones and so on, which compresses well."""
+    return values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+
+
+def from_planes(cell: pa.BinaryScalar, dtype: type) -> np.ndarray:
+    """The values that ``planes`` has written."""
+    rows = np.frombuffer(cell.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    return np.ascontiguousarray(rows.T).view(dtype).ravel()

@@ -66,7 +66,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept between calls."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         out = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
         out[0] = 1
         _powers[base] = np.cumprod(out, dtype=np.uint64)

@@ -166,6 +166,16 @@ def test_language_model_counts_and_gain(spark):
     assert got[got.held_out].score.sum() > got[got.held_out].base_score.sum()
 
 
+def test_language_model_keeps_rare_pairs_of_a_long_corpus(spark):
+    # Made-up corpus: two million words, and a phrase that occurs three times among them.
+    rows = [(i, "so on " * 5000 + "amber lantern harbour " * (i < 3), False) for i in range(200)]
+    rows += [(1000, "amber lantern harbour", True), (1001, "harbour lantern amber", True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    got = {r.doc_id: r for r in language_model.score(docs, language_model.train(docs)).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 1
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), s) for s, n in (("a", 3000), ("b", 40), (None, 500)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

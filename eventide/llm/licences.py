@@ -1,16 +1,18 @@
 """Finds licence notices in documents and names their family.
 
-Each line of a text is judged by a multinomial logistic regression over hashed words and
-word pairs, trained on variants of known notices and on ordinary lines. A line counts as
-unknown unless its family is likelier than nearly all ordinary lines make it, and unless
-it also shares most of its words with a known notice of that family.
+A paragraph is a run of lines with words. A notice may be wrapped over lines and may stand
+anywhere in its paragraph: it is found where a passage about as long as a known notice has
+most of its words, and all those that name the licence. A multinomial logistic regression
+over hashed words and word pairs, trained on variants of known notices and on ordinary
+paragraphs, must name the same family.
 
 Scanning uses DataFrame and MLlib operations only.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+import re
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -18,12 +20,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Short notices as projects use them, by licence family.
+#: Short notices as projects use them, and paragraphs of the standard texts, by licence family.
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
         "compliance with the License.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+        "on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for "
+        "the specific language governing permissions and limitations under the License.",
         "SPDX-License-Identifier: Apache-2.0",
     ],
     "mit": [
@@ -31,18 +36,32 @@ NOTICES = {
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files, to deal in the Software without restriction.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation "
+        "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO "
+        "THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE "
+        "AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, "
+        "TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
         "SPDX-License-Identifier: MIT",
     ],
     "bsd": [
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
         "the following conditions are met.",
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+        "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+        "DISCLAIMED.",
         "SPDX-License-Identifier: BSD-3-Clause",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation.",
+        "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
+        "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
     "mpl": [
@@ -67,6 +86,11 @@ NOTICES = {
     ],
 }
 FAMILIES = ["unknown", *sorted(NOTICES)]
+#: Words that name a licence, the most telling ones first. A passage must have all that its notice has.
+NAMES = [
+    "apache", "mit", "bsd-style", "gnu", "mozilla", "cc", "cc0", "attribution", "attribution-sharealike",
+    "attribution-noncommercial", "unencumbered", "by-sa", "by-nc", "by",
+]
 SLOTS = 1 << 14
 VARIANTS = 40
 MIN_SHARED = 0.75
@@ -77,6 +101,26 @@ def words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
 
 
+def known_notices() -> list[tuple[int, list[str]]]:
+    """Family number and words of each known notice."""
+    word = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
+    return [(FAMILIES.index(f), word.findall(t.lower())) for f, notices in NOTICES.items() for t in notices]
+
+
+def names(notice: list[str]) -> list[str]:
+    """The words that name the licence; "by" does so only next to "cc"."""
+    return [w for w in NAMES if w in notice and (w != "by" or "cc" in notice)]
+
+
+def telling(notice: list[str]) -> list[str]:
+    """Words of which every passage with MIN_SHARED of the notice's words has one.
+
+    That is a word that names the licence, or one word more than may be missing.
+    """
+    distinct = sorted(set(notice), key=lambda w: (-len(w), w))
+    return names(notice)[:1] or distinct[: len(distinct) - math.ceil(MIN_SHARED * len(distinct)) + 1]
+
+
 def with_terms(words: Column) -> Column:
     """Words followed by pairs of neighbours."""
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
@@ -97,30 +141,22 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
 
 
-@dataclass
-class Scanner:
-    model: LogisticRegressionModel
-    least: float  # probability that ordinary lines hardly ever reach
-
-
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """Lines with words as (doc_id, paragraph, line, words); null and empty texts have none."""
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "line"))
-    return lines.select("*", computed_once(words=words(F.col("line")))).where(F.size("words") > 0)
+    """Runs of lines with words as (doc_id, paragraph, words); null and empty texts have none."""
+    gap = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
+    parts = docs.select("doc_id", F.posexplode(F.split("text", gap)).alias("paragraph", "part"))
+    return parts.select("doc_id", "paragraph", computed_once(words=words(F.col("part")))).where(F.size("words") > 0)
 
 
-def fit(docs: DataFrame, sample: int = 20_000, false_rate: float = 0.0005) -> Scanner:
-    """Train on variants of the notices and on ordinary lines of at most ``sample`` / 10 documents.
+def fit(docs: DataFrame, sample: int = 20_000) -> LogisticRegressionModel:
+    """Train on variants of the notices and on ordinary paragraphs of at most ``sample`` / 10 documents.
 
-    A variant lacks about a fifth of a notice's words. ``false_rate`` is the share of
-    ordinary lines that may pass as likely notices before the comparison with known ones.
+    A variant lacks about a fifth of a notice's words.
     """
     spark = docs.sparkSession
-    known = spark.createDataFrame(
-        [(FAMILIES.index(f), t) for f, notices in NOTICES.items() for t in notices], "label int, line string"
-    )
+    known = spark.createDataFrame(known_notices(), "label int, whole array<string>")
     variants = known.select(
-        "label", words(F.col("line")).alias("whole"), F.explode(F.sequence(F.lit(0), F.lit(VARIANTS))).alias("n")
+        "label", "whole", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS))).alias("n")
     ).select(
         "label",
         F.filter("whole", lambda w: (F.col("n") == 0) | (F.pmod(F.xxhash64(w, "n"), F.lit(5)) > 0)).alias("words"),
@@ -130,44 +166,75 @@ def fit(docs: DataFrame, sample: int = 20_000, false_rate: float = 0.0005) -> Sc
     ordinary = paragraphs(chosen).where(shared == 0).select(F.lit(0).alias("label"), "words").limit(sample)
     rows = vectors(variants.unionByName(ordinary)).select(F.col("label").cast("double"), "features").cache()
     try:
-        model = LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial", standardization=False).fit(rows)
-        likeliest = F.array_max(F.slice(vector_to_array("probability"), 2, len(FAMILIES)))
-        least = (
-            model.transform(rows.where("label = 0")).agg(F.percentile_approx(likeliest, 1 - false_rate, 10_000)).first()[0]
-        )
+        return LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial", standardization=False).fit(rows)
     finally:
         rows.unpersist()
-    return Scanner(model, max(0.5, least or 0.0))
 
 
-def scan(docs: DataFrame, scanner: Scanner) -> DataFrame:
-    """One row per licence notice: doc_id, paragraph, family, probability, shared and line.
+def passages(text: Column) -> Column:
+    """Notices in a paragraph's words: start, length, label, words (those of the known notice) and shared.
 
-    ``shared`` is the largest share of a known notice's words that the line has, or of the
-    line's words that the notice has if that is less.
+    Of passages that overlap, the one with most words of its notice counts.
     """
-    scored = scanner.model.transform(vectors(paragraphs(docs)))
-    verdict = computed_once(
-        **{"class": F.col("prediction").cast("int"), "probability": F.array_max(vector_to_array("probability"))}
+    listed = lambda found: F.array_remove(F.split(F.lit(" ".join(found)), " "), "")
+    known = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias("label"), F.lit(len(notice)).alias("length"), listed(telling(notice)).alias("telling"),
+                listed(names(notice)).alias("names"), listed(dict.fromkeys(notice)).alias("words"),
+            )
+            for label, notice in known_notices()
+        ]
     )
-    likely = scored.select("doc_id", "paragraph", "line", "words", verdict).where((F.col("class") > 0) & (F.col("probability") >= scanner.least))
 
-    def closeness(notice: str) -> Column:
-        template = F.array_distinct(words(F.lit(notice)))
-        common = F.size(F.array_intersect("words", template))
-        return common / F.greatest(F.size(template), F.size(F.array_distinct("words")))
+    def passage(notice: Column, start: Column) -> Column:
+        near = F.slice(text, start, F.ceil(notice["length"] * 1.25).cast("int"))
+        own = F.filter(near, lambda w: F.array_contains(notice["words"], w))
+        named = F.size(F.array_except(notice["names"], own)) == 0
+        share = F.size(F.array_distinct(own)) / F.size(notice["words"])
+        return F.struct(
+            start.alias("start"), notice["length"].alias("length"), notice["label"].alias("label"), own.alias("words"),
+            F.when(named, share).otherwise(0.0).alias("shared"),
+        )
 
-    by_family = F.coalesce(
-        *[
-            F.when(F.col("class") == FAMILIES.index(f), F.greatest(*map(closeness, notices), F.lit(0.0)))
-            for f, notices in NOTICES.items()
-        ]
+    def of_notice(notice: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.size(text)), lambda at: F.array_contains(notice["words"], F.get(text, at - 1)))
+        return F.filter(F.transform(starts, lambda at: passage(notice, at)), lambda p: p["shared"] >= MIN_SHARED)
+
+    likely = F.filter(
+        known, lambda n: F.arrays_overlap(n["telling"], text) & (F.size(F.array_except(n["names"], text)) == 0)
+    )
+    found = F.array_sort(F.flatten(F.transform(likely, of_notice)))
+
+    def add(kept: Column, new: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        weight = lambda p: F.size(F.array_distinct(p["words"]))
+        apart = (F.size(kept) == 0) | (new["start"] >= last["start"] + last["length"] * MIN_SHARED)
+        better = (weight(new) > weight(last)) | ((weight(new) == weight(last)) & (new["shared"] >= last["shared"]))
+        return (
+            F.when(apart, F.concat(kept, F.array(new)))
+            .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(new)))
+            .otherwise(kept)
+        )
+
+    return F.aggregate(found, F.filter(found, lambda p: F.lit(False)), add)
+
+
+def scan(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
+    """One row per licence notice: doc_id, paragraph, family, probability, shared and passage.
+
+    ``shared`` is the share of a known notice's words that the passage has.
+    """
+    hints = F.array(*[F.lit(w) for w in sorted({w for _, notice in known_notices() for w in telling(notice)})])
+    found = paragraphs(docs).where(F.arrays_overlap("words", hints)).withColumnRenamed("words", "all")
+    found = found.select("doc_id", "paragraph", "all", F.explode(passages(F.col("all"))).alias("notice"))
+    found = found.select(
+        "doc_id", "paragraph", F.array_join(F.slice("all", F.col("notice.start"), F.col("notice.length")), " ").alias("passage"),
+        "notice.label", "notice.shared", "notice.words",
     )
-    return (
-        likely.withColumn("shared", by_family)
-        .where(F.col("shared") >= MIN_SHARED)
-        .select("doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("class") + 1).alias("family"),
-                "probability", "shared", "line")
+    return model.transform(vectors(found)).where(F.col("prediction") == F.col("label")).select(
+        "doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("label") + 1).alias("family"),
+        F.array_max(vector_to_array("probability")).alias("probability"), "shared", "passage",
     )
 
 

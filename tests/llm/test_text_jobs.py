@@ -195,6 +195,24 @@ def test_licences_are_found_and_prose_is_not(spark):
     assert {(r.doc_id, r.family) for r in got.collect()} == {(1, "mit"), (3, "cc-by-nc")}
 
 
+def test_wrapped_and_embedded_licences_are_found(spark):
+    # Made-up files with standard notices, wrapped as comments or within a longer line.
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = "// Copyright 2020 The Authors. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file."
+    mit = "Copyright 2020 Jane Doe. Released under the MIT License. See the file LICENSE for details."
+    grant = licences.NOTICES["mit"][3].replace(", ", ",\n")
+    two = "Some words.\nReleased under the MIT License.\nLicensed under CC BY-SA 4.0.\nReleased under the MIT License."
+    plain = "The film was released under the new license, and the software is free for any person to use and copy."
+    docs = spark.createDataFrame(list(enumerate([gpl, bsd, mit, grant, two, plain])), "doc_id long, text string")
+    odd = spark.read.parquet(f"{odd_dir()}/documents.parquet").select("doc_id", "text")
+    got = licences.scan(docs, licences.fit(odd)).collect()
+    want = [(0, "gpl"), (1, "bsd"), (2, "mit"), (3, "mit"), (4, "cc-by-sa"), (4, "mit"), (4, "mit")]
+    assert sorted((r.doc_id, r.family) for r in got) == want
+
+
 @pytest.mark.parametrize("job,label,least", [(quality_classifier.document_quality, "quality", 0.9), (toxicity.document_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, job, label, least):
     base = sf_dir("0.1")

@@ -1,6 +1,6 @@
 """Machine learning jobs on MLlib: rating factorisation, impression clustering, boosted
-trees and logistic regression for clicks, click feature scaling and hashing, an online
-click learner and its quality metrics.
+trees and logistic regression for clicks, click feature scaling and hashing, and quality
+metrics of predictions.
 
 Models are fitted on Spark; only model summaries (centres, means, deviations) reach the
 driver. Click features: eight numeric fields standardised with the whole table's mean
@@ -36,7 +36,6 @@ CATEGORICAL = [
 ]
 SLOTS = 30_000
 SPLIT_HOUR = "24032500"
-ONLINE_START_HOUR = "24030800"
 SEED = 42
 
 
@@ -272,60 +271,10 @@ def click_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Online learning
+# Quality of predictions
 # ---------------------------------------------------------------------------
 
 
-def online_predictions(df: DataFrame, start_hour: str = ONLINE_START_HOUR, smoothing: float = 10.0) -> DataFrame:
-    """Scores every impression from ``start_hour`` on with a model that has seen only
-    impressions of strictly earlier hours.
-
-    The learner keeps, per hashed ``field=value`` slot of the nineteen click fields, the
-    clicks and impressions seen so far. An impression's score is the overall log-odds so
-    far plus the mean over its slots of the slot's lift: its click log-odds, smoothed
-    towards the overall rate with ``smoothing`` pseudo-impressions, minus the overall
-    log-odds. Per-slot counts at each hour are prefix sums over (slot, hour) totals, so
-    the whole replay is one distributed pass rather than one model update per hour.
-    """
-    fields = CATEGORICAL + NUMERIC
-    slot_of = [
-        F.pmod(F.hash(F.concat(F.lit(f"{c}="), F.coalesce(F.col(c).cast("string"), F.lit("null")))), F.lit(SLOTS))
-        for c in fields
-    ]
-    ex = df.select("impression_id", "dt", "click", F.explode(F.array(*slot_of)).alias("slot"))
-    per = ex.groupBy("slot", "dt").agg(F.sum("click").alias("c"), F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("slot").orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    per = per.select(
-        "slot", "dt",
-        F.coalesce(F.sum("c").over(before), F.lit(0)).alias("c_before"),
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"),
-    )
-    totals = df.groupBy("dt").agg(F.sum("click").alias("c"), F.count(F.lit(1)).alias("n"))
-    all_before = Window.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.select(
-        "dt",
-        F.coalesce(F.sum("c").over(all_before), F.lit(0)).alias("C"),
-        F.coalesce(F.sum("n").over(all_before), F.lit(0)).alias("N"),
-    )
-    scored_rows = ex.where(F.col("dt") >= start_hour).join(per, ["slot", "dt"]).join(F.broadcast(totals), "dt")
-    rate = (F.col("C") + 1) / (F.col("N") + 2)
-    base_logit = F.log(rate / (1 - rate))
-    slot_rate = (F.col("c_before") + F.lit(smoothing) * rate) / (F.col("n_before") + F.lit(smoothing))
-    slot_logit = F.log(slot_rate / (1 - slot_rate))
-    scores = scored_rows.groupBy("impression_id", "dt", "click").agg(
-        F.first(base_logit).alias("b"), F.avg(slot_logit - base_logit).alias("lift")
-    )
-    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.col("b") + F.col("lift"))))
-    return scores.select("impression_id", "dt", "click", p.alias("probability")).withColumn(
-        "prediction", (F.col("probability") >= 0.5).cast("int")
-    )
-
-
-def online_click_prediction(spark: SparkSession, base: str) -> DataFrame:
-    """Impressions from the start hour on, scored by the online learner."""
-    return online_predictions(_impressions(spark, base))
-
-
 def binary_metrics(scored: DataFrame, group: Column) -> DataFrame:
     """Rows, confusion counts, accuracy and AUC (ties counted half) per ``group``.
 
@@ -370,101 +319,3 @@ def scored_metrics_by_day(scored: DataFrame) -> DataFrame:
     cumulative = binary_metrics(cum_rows, F.col("d")).withColumn("scope", F.lit("cumulative"))
     cols = ["scope", F.col("g").alias("day"), "rows", "tp", "fp", "tn", "fn", "accuracy", "auc"]
     return daily.select(*cols).unionByName(cumulative.select(*cols))
-
-
-def scored_click_metrics(spark: SparkSession, base: str) -> DataFrame:
-    """Accuracy, AUC and confusion counts of the online predictions per day and
-    cumulatively."""
-    return scored_metrics_by_day(online_click_prediction(spark, base))
-
-
-def click_metrics_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Quality of the online predictions per scoring hour (one window of the stream)
-    and cumulatively at the end of each day."""
-    scored = online_click_prediction(spark, base)
-    hourly = binary_metrics(scored, F.col("dt")).withColumn("scope", F.lit("window"))
-    cols = ["scope", F.col("g").alias("period"), "rows", "tp", "fp", "tn", "fn", "accuracy", "auc"]
-    daily = scored_metrics_by_day(scored).where(F.col("scope") == "cumulative").withColumnRenamed("day", "period")
-    return hourly.select(*cols).unionByName(daily.select("scope", "period", "rows", "tp", "fp", "tn", "fn", "accuracy", "auc"))
-
-
-# ---------------------------------------------------------------------------
-# FTRL-Proximal
-# ---------------------------------------------------------------------------
-
-FTRL_ALPHA, FTRL_BETA, FTRL_L1, FTRL_L2 = 0.1, 0.1, 0.01, 0.01
-
-
-def ftrl_weight(z: Column, n: Column) -> Column:
-    """Closed-form FTRL-Proximal weight of one feature from its ``z`` and ``n``."""
-    return F.when(F.abs(z) <= FTRL_L1, F.lit(0.0)).otherwise(
-        -(z - F.signum(z) * FTRL_L1) / ((F.lit(FTRL_BETA) + F.sqrt(n)) / FTRL_ALPHA + FTRL_L2)
-    )
-
-
-def ftrl_step(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """One mini-batch FTRL-Proximal update.
-
-    ``state`` holds ``(slot, z, n)``; ``batch`` holds ``(impression_id, click, slot,
-    value)`` entries. Each impression is scored with the current weights, per-slot
-    gradients are summed over the batch, and ``z``, ``n`` are updated per slot:
-    ``sigma = (sqrt(n + g^2) - sqrt(n)) / alpha``, ``z += g - sigma * w``, ``n += g^2``.
-    """
-    # The weight table has at most one row per hashed slot (30,000), a fixed bound.
-    w = F.broadcast(state.select("slot", ftrl_weight(F.col("z"), F.col("n")).alias("w")))
-    scored = batch.join(w, "slot", "left").groupBy("impression_id", "click").agg(
-        F.sum(F.coalesce(F.col("w"), F.lit(0.0)) * F.col("value")).alias("margin")
-    )
-    p = (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("margin")))).alias("p")
-    grads = batch.join(scored.select("impression_id", p), "impression_id").groupBy("slot").agg(
-        F.sum((F.col("p") - F.col("click")) * F.col("value")).alias("g")
-    )
-    cur = state.join(grads, "slot", "full_outer").select(
-        "slot", F.coalesce("z", F.lit(0.0)).alias("z"), F.coalesce("n", F.lit(0.0)).alias("n"),
-        F.coalesce("g", F.lit(0.0)).alias("g"),
-    )
-    wcur = ftrl_weight(F.col("z"), F.col("n"))
-    sigma = (F.sqrt(F.col("n") + F.col("g") ** 2) - F.sqrt(F.col("n"))) / FTRL_ALPHA
-    return cur.select("slot", (F.col("z") + F.col("g") - sigma * wcur).alias("z"), (F.col("n") + F.col("g") ** 2).alias("n"))
-
-
-def click_slot_entries(df: DataFrame, model: ClickFeatures) -> DataFrame:
-    """(impression_id, dt, click, slot, value) entries of the hashed click features."""
-    d = model.with_scaled(df).withColumn("slots", model.slots())
-    return d.select("impression_id", "dt", "click", F.explode("slots").alias("e")).select(
-        "impression_id", "dt", "click", F.col("e.i").alias("slot"), F.col("e.v").alias("value")
-    )
-
-
-def ftrl_replay(entries: DataFrame, batches: list[str], state: DataFrame | None = None) -> DataFrame:
-    """Runs FTRL-Proximal over mini-batches in order (one per value of ``batches``, a
-    list of ``dt`` prefixes), cutting the lineage after every update with a checkpoint
-    in the session's checkpoint folder. Returns ``(slot, z, n, w)``."""
-    from eventide.session import checkpoint_root
-
-    checkpoint_root(entries.sparkSession)
-    spark = entries.sparkSession
-    if state is None:
-        state = spark.createDataFrame([], "slot INT, z DOUBLE, n DOUBLE")
-    # The hashed entries are read once per mini-batch; keep them instead of re-deriving.
-    entries = entries.select("impression_id", "dt", "click", "slot", "value").persist()
-    try:
-        for b in batches:
-            batch = entries.where(F.col("dt").startswith(b)).drop("dt")
-            state = ftrl_step(state, batch).coalesce(entries.sparkSession.sparkContext.defaultParallelism)
-            state = state.checkpoint(eager=True)
-    finally:
-        entries.unpersist()
-    return state.withColumn("w", ftrl_weight(F.col("z"), F.col("n")))
-
-
-def online_click_learning(spark: SparkSession, base: str) -> DataFrame:
-    """The online learning job: FTRL-Proximal (alpha 0.1, beta 0.1, L1 0.01, L2 0.01)
-    replayed over the impression log one day per model version; returns the latest
-    model's non-zero weights with the number of versions trained."""
-    imp = _impressions(spark, base)
-    model = ClickFeatures.fit(imp)
-    entries = click_slot_entries(imp, model)
-    days = sorted(r["d"] for r in imp.select(F.substring("dt", 1, 6).alias("d")).distinct().collect())
-    weights = ftrl_replay(entries, days)
-    return weights.where(F.col("w") != 0).withColumn("versions", F.lit(len(days)))

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from eventide.plans import ml, recommend
+from eventide.plans import ml, online_clicks, recommend
 from eventide.plans.inputs import load
+from eventide.sources.sinks import staged
 from tests.conftest import sf_dir
 
 
@@ -63,13 +66,13 @@ def test_click_models_rank_clicks(spark):
 
 
 def test_online_prediction_quality(spark):
-    got = ml.online_click_prediction(spark, sf_dir("0.01")).toPandas()
-    assert (got.dt >= ml.ONLINE_START_HOUR).all()
+    got = online_clicks.online_click_prediction(spark, sf_dir("0.01")).toPandas()
+    assert (got.dt >= online_clicks.ONLINE_START_HOUR).all()
     assert _auc(got.click, got.probability) >= 0.62
 
 
 def test_scored_metrics_follow_predictions(spark):
-    scored = ml.online_click_prediction(spark, sf_dir("0.01"))
+    scored = staged(online_clicks.online_click_prediction(spark, sf_dir("0.01")), "scores")
     got = ml.scored_metrics_by_day(scored).toPandas()
     p = scored.toPandas()
     p["day"] = p.dt.str[:6]
@@ -112,13 +115,60 @@ def test_scaling_matches_pandas(spark):
     assert all(list(s) == sorted(set(s)) and all(0 <= i < ml.SLOTS for i in s) for s in got.slot_indices)
 
 
-def test_ftrl_step_decreases_loss(spark):
-    # Made-up one-feature data: slot 1 means a click, slot 2 means none.
-    batch = spark.createDataFrame(
-        [(i, i % 2, 1 if i % 2 else 2, 1.0) for i in range(200)], "impression_id LONG, click INT, slot INT, value DOUBLE"
-    )
-    state = spark.createDataFrame([], "slot INT, z DOUBLE, n DOUBLE")
+def test_ftrl_click_scoring_quality(spark):
+    got = online_clicks.ftrl_click_scoring(spark, sf_dir("0.1")).toPandas()
+    assert (got.impression_id % 2 == 0).all() and got.impression_id.is_unique and len(got) > 5000
+    assert _auc(got.click, got.probability) >= 0.68
+
+
+@pytest.fixture(scope="module")
+def small_stream(spark):
+    """Impressions around the stream's start, as one batch part and a few hours."""
+    return load(spark, sf_dir("0.1"), "ad_impressions").where("dt >= '24030600' and dt < '24030812'")
+
+
+def test_clicks_only_change_later_hours(spark, small_stream):
+    """Turned clicks of training rows leave their own and earlier hours as they were; those of scored rows change nothing."""
+    odd, hour = F.col("impression_id") % 2 == 1, "24030806"
+    run = lambda df: {r.impression_id: (r.dt, r.probability) for r in online_clicks.learn_and_score(df, odd, ~odd).collect()}
+    turned = lambda where: small_stream.withColumn("click", F.when(where, 1 - F.col("click")).otherwise(F.col("click")))
+    plain = run(small_stream)
+    assert run(turned(~odd & (F.col("dt") >= online_clicks.ONLINE_START_HOUR))) == plain
+    after = run(turned(odd & (F.col("dt") == hour)))
+    changed = {dt for i, (dt, p) in after.items() if p != plain[i][1]}
+    assert changed and min(changed) > hour
+
+
+def test_scores_equal_a_plain_replay(spark, small_stream):
+    """The written models give the same scores as one learner that goes from hour to hour."""
+    odd = F.col("impression_id") % 2 == 1
+    batch, stream = online_clicks.batch_and_stream(small_stream, online_clicks.ONLINE_START_HOUR)
+    models, versions = online_clicks.hourly_models(batch, stream.where(odd))
+    got = {r.impression_id: r.probability for r in online_clicks.scores(stream.where(~odd), models, versions).collect()}
+    state, rows = online_clicks.starting_state(batch), stream.orderBy("dt", "impression_id").collect()
+    margin = lambda v, w: sum(x * w[i] for i, x in zip(v.indices, v.values)) + w[online_clicks.SLOTS]
+    for hour in sorted({r.dt for r in rows}):
+        weights, own = state.weights(), [r for r in rows if r.dt == hour]
+        for r in own:
+            if r.impression_id % 2 == 0:
+                assert got.pop(r.impression_id) == pytest.approx(1 / (1 + np.exp(-margin(r.features, weights))), abs=1e-9)
+        train = [r for r in own if r.impression_id % 2]
+        for at in range(0, len(train), online_clicks.STEP):
+            part = train[at : at + online_clicks.STEP]
+            vectors = pa.array([{"indices": r.features.indices, "values": r.features.values} for r in part])
+            state.learn(online_clicks.Features.of(vectors), np.array([r.click for r in part]))
+    assert not got
+
+
+def test_ftrl_learns_made_up_clicks():
+    """Made-up impressions: slot 1 means a click, slot 2 means none."""
+    state = online_clicks.Ftrl(np.zeros(online_clicks.SIZE), np.zeros(online_clicks.SIZE))
+    vectors = pa.array([{"indices": [1 + i % 2], "values": [1.0]} for i in range(200)])
     for _ in range(5):
-        state = ml.ftrl_step(state, batch)
-    w = {r.slot: r.w for r in state.select("slot", ml.ftrl_weight(F.col("z"), F.col("n")).alias("w")).collect()}
-    assert w[1] > 0 > w[2]
+        state.learn(online_clicks.Features.of(vectors), np.arange(200) % 2 == 0)
+    assert state.weights()[1] > 0 > state.weights()[2]
+
+
+def test_online_scoring_without_impressions(spark, small_stream):
+    none = small_stream.limit(0)
+    assert online_clicks.learn_and_score(none, F.lit(True), F.lit(True)).count() == 0

@@ -310,27 +310,21 @@ FROM user_behavior
 
 
 def first_arrival_reaching(df: DataFrame, ts: str, size_micros: int, lead_micros: int) -> DataFrame:
-    """For each window end ``E`` (a multiple of ``size``), the first arrival whose running
+    """For each end ``E`` of a window that holds rows, the first arrival whose running
     maximum of ``ts`` reaches ``E - lead``.
 
     The running maximum first reaches a level at the earliest-arriving row whose own
     time reaches it, so this is a minimum of ``arrival_id`` over rows with
-    ``ts >= E - lead``: a suffix minimum over windows. The result has one row per window
-    of the data's time span, whatever the data volume.
+    ``ts >= E - lead``: a suffix minimum over windows.
     """
-    k = F.floor((F.unix_micros(F.col(ts)) + F.lit(lead_micros)) / F.lit(size_micros)).cast("long")
-    per = df.groupBy(k.alias("k")).agg(F.min("arrival_id").alias("m"))
-    dense = per.agg(F.min("k").alias("lo"), F.max("k").alias("hi")).select(
-        F.explode(F.sequence("lo", "hi")).alias("k")
-    )
+    reached = F.floor((F.unix_micros(F.col(ts)) + F.lit(lead_micros)) / F.lit(size_micros)).cast("long")
+    own = (F.floor(F.unix_micros(F.col(ts)) / F.lit(size_micros)) + 1).cast("long")
+    nothing = F.lit(None).cast("long")
+    ends = F.array(F.struct(reached.alias("k"), F.col("arrival_id").alias("m")), F.struct(own.alias("k"), nothing.alias("m")))
+    per = df.where(F.col(ts).isNotNull()).select(F.inline(ends)).groupBy("k").agg(F.min("m").alias("m"))
     # Suffix minimum over windows, as a block scan in falling window order.
-    table = running(
-        dense.join(per, "k", "left"),
-        [],
-        [F.col("k").desc()],
-        -F.floor(F.col("k") / F.lit(4096)).cast("long"),
-        [Running("first_arrival", "min", F.col("m"))],
-    )
+    blocks = -F.floor(F.col("k") / F.lit(4096)).cast("long")
+    table = running(per, [], [F.col("k").desc()], blocks, [Running("first_arrival", "min", F.col("m"))])
     return table.select(F.timestamp_micros(F.col("k") * F.lit(size_micros)).alias("window_end"), "first_arrival")
 
 
@@ -347,7 +341,7 @@ def hourly_buy_counts(spark: SparkSession, base: str) -> DataFrame:
     buys = ub.where(F.col("behavior") == "buy").select(
         "arrival_id", floor_time("ts", HOUR).alias("window_start")
     ).withColumn("window_end", plus_micros("window_start", HOUR))
-    kept = buys.join(F.broadcast(reach), "window_end", "left").where(
+    kept = buys.join(reach, "window_end", "left").where(
         F.col("first_arrival").isNull() | (F.col("first_arrival") > F.col("arrival_id"))
     )
     return kept.groupBy("window_start").agg(F.count(F.lit(1)).alias("buy_cnt")).select(
@@ -442,8 +436,9 @@ SELECT * FROM w WHERE window_start + INTERVAL 3 SECOND - INTERVAL 1 MILLISECOND
 def window_refirings(spark: SparkSession, base: str) -> DataFrame:
     """Firings of per-user 3 s windows with 2 s allowed lateness.
 
-    A window fires first at the arrival whose watermark (largest ``ts`` so far) reaches
-    its last millisecond, then once more for each later row that is not too late.
+    A window exists from its first row that is not too late. It fires first at the next
+    arrival (that row's own included) at which the watermark, the largest ``ts`` so far, has
+    reached its last millisecond, then once more for each later row that is not too late.
     Windows the watermark never reaches fire once at the end of the input, shown with a
     null ``fired_at_arrival_id``.
     """
@@ -458,6 +453,8 @@ def window_refirings(spark: SparkSession, base: str) -> DataFrame:
     reach = first_arrival_reaching(ub, "ts", size, 1000)
     kept = kept.join(reach, "window_end", "left")
     w = Window.partitionBy("user_id", "window_start").orderBy("arrival_id")
+    first_row = F.min("arrival_id").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    kept = kept.withColumn("first_arrival", F.when(F.col("first_arrival").isNotNull(), F.greatest("first_arrival", first_row)))
     kept = kept.withColumn("n", F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding, 0)))
     first_fire = kept.groupBy("user_id", "window_start", "first_arrival").agg(
         F.count(F.when(F.col("first_arrival").isNull() | (F.col("arrival_id") <= F.col("first_arrival")), 1)).alias(
@@ -481,11 +478,12 @@ kept AS (
   SELECT * FROM kept0
   WHERE wm_before IS NULL
      OR window_start + INTERVAL 3 SECOND - INTERVAL 1 MILLISECOND + INTERVAL 2 SECOND > wm_before),
+firsts AS (SELECT user_id, window_start, min(arrival_id) AS first_row FROM kept GROUP BY ALL),
 wins AS (
-  SELECT DISTINCT k.user_id, k.window_start,
-         (SELECT min(a.arrival_id) FROM kept0 a
-           WHERE a.wm_after >= k.window_start + INTERVAL 3 SECOND - INTERVAL 1 MILLISECOND) AS first_fire
-  FROM kept k)
+  SELECT k.user_id, k.window_start,
+         (SELECT min(a.arrival_id) FROM kept0 a WHERE a.arrival_id >= k.first_row
+             AND a.wm_after >= k.window_start + INTERVAL 3 SECOND - INTERVAL 1 MILLISECOND) AS first_fire
+  FROM firsts k)
 SELECT w.user_id, w.window_start, w.first_fire AS fired_at_arrival_id,
        (SELECT count(*) FROM kept k WHERE k.user_id = w.user_id AND k.window_start = w.window_start
           AND (w.first_fire IS NULL OR k.arrival_id <= w.first_fire)) AS count

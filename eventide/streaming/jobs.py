@@ -29,29 +29,6 @@ def _run(query_builder, trigger_once: bool) -> StreamingQuery:
     return q
 
 
-def hourly_buy_counts_stream(
-    spark: SparkSession, source: str, out: str, checkpoint: str, trigger_once: bool = True
-) -> StreamingQuery:
-    """Purchases per hour window with a 5 s watermark, each window appended to ``out``
-    once it closes (append mode: a window is written when the watermark passes it)."""
-    ub = stream_table(spark, source, "user_behavior")
-    counts = (
-        ub.withWatermark("ts", "5 seconds")
-        .where(F.col("behavior") == "buy")
-        .groupBy(F.window("ts", "1 hour"))
-        .agg(F.count(F.lit(1)).alias("buy_cnt"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            (F.floor(F.unix_seconds(F.col("window.start")) / 3600) % 24).cast("long").alias("hour_of_day"),
-            "buy_cnt",
-        )
-    )
-    w = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
-        "path", out
-    )
-    return _run(w, trigger_once)
-
-
 def sliding_word_count_stream(
     spark: SparkSession, source: str, out: str, checkpoint: str, trigger_once: bool = True,
     lateness: str = "1 day",

@@ -7,9 +7,11 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from eventide.plans import devices, sequences, traffic
-from eventide.streaming import jobs
+from eventide.streaming import jobs, windows
 from tests.conftest import sf_dir
 
 
@@ -72,20 +74,39 @@ def test_item_counts_stream_and_lookup(spark):
     assert looked[-12345] == 0 and all(looked[i] == want[i] for i in some[:3])
 
 
-def test_hourly_buy_stream_restart_counts_each_window_once(spark):
-    root, src, land = _feed(spark, "user_behavior", "arrival_id")
+@pytest.mark.parametrize("name", ["HOURLY_BUYS", "USER_WINDOWS"])
+def test_window_streams_equal_the_batch_answer_over_restarts(spark, name):
+    """Fed in four parts with a stop after each; late rows and the last windows included."""
+    windowed = getattr(windows, name)
+    root, src, land = _feed(spark, "user_behavior", "arrival_id", parts=4)
     out, ck = os.path.join(root, "out"), os.path.join(root, "ck")
-    land()
-    jobs.hourly_buy_counts_stream(spark, src, out, ck)
-    land()
-    jobs.hourly_buy_counts_stream(spark, src, out, ck)
-    got = spark.read.parquet(out).toPandas()
-    assert got.window_start.is_unique
-    batch = traffic.hourly_buy_counts(spark, sf_dir("0.01")).toPandas().set_index("window_start").buy_cnt
-    # Micro-batch watermarks drop fewer late rows than per-row watermarks; closed
-    # windows never undercount the per-row answer.
-    joined = got.set_index("window_start").buy_cnt.reindex(batch.index).dropna()
-    assert (joined >= batch.loc[joined.index]).all()
+    for _ in range(4):
+        land()
+        windowed.start(spark, src, out, ck)
+    closed, got = windows.read_windows(spark, out, ck), windows.read_windows(spark, out, ck, with_open=True)
+    assert 0 < closed.count() <= got.count() == got.select(*windowed.keys, "window_start").distinct().count()
+    if name == "HOURLY_BUYS":
+        assert sorted(windows.hourly_purchases(got).collect()) == sorted(traffic.hourly_buy_counts(spark, sf_dir("0.01")).select("window_start", "hour_of_day", "buy_cnt").collect())
+        return
+    want = traffic.late_behavior_split(spark, sf_dir("0.01"))
+    on_time = want.where("route = 'on_time'").select("user_id", "window_start", "on_time_count").distinct()
+    assert sorted(got.select("user_id", "window_start", "count").collect()) == sorted(on_time.collect())
+    late = spark.read.parquet(f"{out}-late").select("arrival_id", "watermark")
+    assert late.count() > 0
+    assert sorted(late.collect()) == sorted(traffic.late_behavior_side_output(spark, sf_dir("0.01")).select("arrival_id", "watermark").collect())
+
+
+def test_a_repeated_batch_changes_nothing(spark, tmp_path):
+    """A batch that runs again after a failure reads the same state and writes the same windows."""
+    log = traffic._behavior(spark, sf_dir("0.001"))
+    cut = log.agg(F.max("arrival_id")).first()[0] // 2
+    parts = [log.where(F.col("arrival_id") <= cut), log.where(F.col("arrival_id") > cut)]
+    out, state = str(tmp_path / "out"), str(tmp_path / "ck/windows")
+    answers = []
+    for number in (0, 0, 1, 1):
+        windows.HOURLY_BUYS.advance(parts[number], number, out, state)
+        answers.append(sorted(windows.read_windows(spark, out, str(tmp_path / "ck"), with_open=True).collect()))
+    assert answers[0] == answers[1] and answers[2] == answers[3]
 
 
 def test_fraud_stream_equals_batch_over_restart(spark):

@@ -12,7 +12,9 @@ the next texts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import text
+from eventide.llm.components import in_small_batches
 from eventide.llm.vocabulary import read_ranks
 
 LETTER, DIGIT, MARK, SHORT, LONG, BLANKS, SPACE, BREAK = range(8)
@@ -281,7 +284,7 @@ class Encoder:
             return np.zeros(0, np.int32), bounds
         ends = np.append(starts[1:], len(texts.data))
         distinct, first, piece = np.unique(
-            text.hasher(texts.data)(starts, ends), return_index=True, return_inverse=True
+            text.sure_hasher(texts.data)(starts, ends), return_index=True, return_inverse=True
         )
         if len(self.known) > CACHE_PIECES:
             self.forget()
@@ -352,14 +355,35 @@ def vocabulary(spark: SparkSession, ranks: str | None = None) -> Codec:
     return Codec.of(read_ranks(spark, ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
 
 
+def digests(codec: Codec) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Encode each text, decode its ids again, and keep only the count and the SHA-256 of both."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(codec)
+        for batch in batches:
+            at = 0
+            for part in text.slices(batch["text"]):
+                ids, bounds = encoder.encode(text.load(part))
+                data, offsets = decode_ids(codec, ids)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].slice(at, len(part)).cast(pa.int64()), pa.array(np.diff(bounds)),
+                        sha256_rows(np.ascontiguousarray(ids, "<u4"), bounds), sha256_rows(data, offsets[bounds]),
+                    ],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+                )
+                at += len(part)
+
+    return run
+
+
+def sha256_rows(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The hexadecimal SHA-256 of each row ``data[bounds[i]:bounds[i + 1]]``."""
+    return pa.array([sha256(data[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])], pa.string())
+
+
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Token count and digests of every document's ids and of the bytes they decode to."""
-    codec = vocabulary(spark)
-    docs = spark.read.parquet(f"{base}/documents.parquet")
-    ids = docs.select("doc_id", encode("text", codec).alias("ids"))
-    return ids.select("doc_id", "ids", decode("ids", codec).alias("decoded")).select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
+    kind = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return in_small_batches(docs.mapInArrow(digests(vocabulary(spark)), kind), "token-digests")

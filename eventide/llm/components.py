@@ -15,6 +15,17 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def in_small_batches(frame: DataFrame, name: str, size: int = 16 << 20) -> DataFrame:
+    """``stored``, with at most ``size`` bytes (or one row) handed to Python at once on the way."""
+    conf, key = frame.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = conf.get(key)
+    conf.set(key, str(size))
+    try:
+        return stored(frame, name)
+    finally:
+        conf.set(key, before)
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (columns ``a`` and ``b``, both long).
 

@@ -7,10 +7,10 @@ the shorter context, which counts like ``PRIOR`` more occurrences of the context
 all unseen words are one more word; the model gives it the share of words that the
 training texts have once.
 
-Counts of words, pairs and triples are exact over all training documents, however many
-there are, and none is left out for being rare. They never meet in one place: each portion
-of the documents sends its own counts to the tasks that add them up, by ranges of the hash,
-and gets the sums back.
+Words, pairs and triples of all training documents count, however many and however rare they
+are. They never meet in one place: each portion of the documents sends its own counts to the
+tasks that add them up, by ranges of the hash. For pairs and triples such a task builds a trie
+from contexts to following words, and answers each portion from it.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm import packed, samples, text
+from eventide.llm.components import in_small_batches
+from eventide.llm.context_trie import ContextTrie, share_of, total_of
 
 ORDER = 3
 PRIOR = 200.0
@@ -33,16 +35,19 @@ PRIOR = 200.0
 PORTION_BYTES = 4 << 20
 HELD_KEYS = 3_000_000
 END_HASH = text.U64(1)
-#: Runs of two words and more keep the upper 56 bits of their hash. Two of 10 billion runs
-#: then share a key with a chance of 1.4e-7 for each run.
-RUN_BITS = ~text.U64(0xFF)
+#: Keys that one range of the hash may hold before there are more ranges.
+RANGE_KEYS = 4_000_000
+#: A pair's or triple's key: the context's hash above so many bits of the last word's.
+WORD_BITS = 20
+WORDS, RUNS = 1, 2
+NO_RUN = ~text.U64(0)
 _STEP = text.U64(0xD6E8FEB86659FD93)
 
 
 def tokens(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's words and end, in order, and each text's bounds among them."""
     found = text.words(texts)
-    hashes = text.hasher(text.LOWER[texts.data])(found.starts, found.ends)
+    hashes = text.sure_hasher(text.LOWER[texts.data])(found.starts, found.ends)
     return np.insert(hashes, found.bounds[1:], END_HASH), found.bounds + np.arange(len(found.bounds))
 
 
@@ -84,19 +89,45 @@ def counted(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "part int, keys binary, counts binary").groupBy("part").applyInArrow(total, "key long, n long")
 
 
-def runs(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the runs of 1 to ORDER words that end at each word, and each text's bounds.
+def context_bits(tokens: int) -> int:
+    """Bits of a context's hash: with so many words, one context in 256 at most shares its hash."""
+    return min(tokens.bit_length() + 9, 64 - WORD_BITS)
 
-    The key is 0 where a text has no such run.
-    """
-    found, bounds = tokens(texts)
+
+def runs(found: np.ndarray, bounds: np.ndarray, bits: int) -> np.ndarray:
+    """Keys of the pairs and triples that end at each word; the highest key where a text has none."""
     place = np.arange(len(found)) - np.repeat(bounds[:-1], np.diff(bounds))
-    keys = np.zeros((ORDER, len(found)), np.uint64)
-    keys[0] = found
+    keys = np.full((ORDER - 1, len(found)), NO_RUN)
+    last, context = found & text.U64((1 << WORD_BITS) - 1), np.zeros(len(found), np.uint64)
     for k in range(1, ORDER):
-        keys[k, 1:] = text.mix(keys[k - 1, :-1] * _STEP + found[1:]) & RUN_BITS
-        keys[k, place < k] = 0
-    return keys, bounds
+        context[1:] = text.mix(context[:-1] * _STEP + found[:-1] + text.U64(k))
+        own = np.flatnonzero(place >= k)
+        keys[k - 1, own] = (context[own] >> text.U64(64 - bits) << text.U64(WORD_BITS)) | last[own]
+    return keys
+
+
+def squeeze(keys: np.ndarray, bound: int) -> bytes:
+    """Rising keys below ``bound`` as gaps: lower bytes as they are, the rest in single bytes that add up until one is below 255."""
+    gaps = np.diff(keys, prepend=text.U64(0))
+    low = max(-(-((bound // max(len(keys), 1)).bit_length() - 6) // 8), 0)
+    high = (gaps >> text.U64(8 * low)).astype(np.int64) if low < 8 else np.zeros(len(gaps), np.int64)
+    at = np.cumsum(high // 255 + 1) - 1
+    units = np.full(at[-1] + 1 if len(at) else 0, 255, np.uint8)
+    units[at] = high % 255
+    lower = gaps.view(np.uint8).reshape(-1, 8)[:, :low].T
+    return np.array([low, len(keys)], "<u4").tobytes() + lower.tobytes() + units.tobytes()
+
+
+def expand(cell: pa.BinaryScalar) -> np.ndarray:
+    """The keys that ``squeeze`` has written."""
+    data = np.frombuffer(cell.as_buffer(), np.uint8)
+    low, n = (int(x) for x in data[:8].view("<u4"))
+    gaps = np.zeros((n, 8), np.uint8)
+    gaps[:, :low] = data[8 : 8 + low * n].reshape(low, n).T
+    units = data[8 + low * n :]
+    high = np.cumsum(units, dtype=np.uint64)[units != 255]
+    lower = np.cumsum(gaps.view(np.uint64).ravel(), dtype=np.uint64)
+    return lower + (high << text.U64(8 * low)) if low < 8 else lower
 
 
 @dataclass
@@ -110,8 +141,7 @@ class Totals:
 
 def train(docs: DataFrame) -> Totals:
     """Totals of all texts where ``held_out`` is false."""
-    packed.bounded_batches(docs.sparkSession)
-    words = counted(docs.where(~F.col("held_out")))
+    words = in_small_batches(counted(docs.where(~F.col("held_out"))), "word-counts")
     n, v, once = words.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") == 1, 1))).first()
     return Totals(n or 0, v, min(max(once / max(n or 0, 1), 1e-6), 0.5))
 
@@ -132,12 +162,14 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
         yield number, pa.Table.from_batches(held).combine_chunks().to_batches()[0]
 
 
-def chances(keys: np.ndarray, seen: np.ndarray, totals: Totals) -> np.ndarray:
-    """Probability of each word after those before it, from the counts of the runs that end there."""
-    chance = np.where(seen[0] > 0, seen[0] * (1 - totals.unseen) / max(totals.tokens, 1), totals.unseen)
-    for k in range(1, ORDER):
-        context = np.concatenate(([0], seen[k - 1, :-1]))
-        chance = np.where(keys[k] != 0, (seen[k] + PRIOR * chance) / (context + PRIOR), chance)
+def chances(words: np.ndarray, shares: np.ndarray, contexts: np.ndarray, totals: Totals) -> np.ndarray:
+    """Probability of each word after those before it.
+
+    ``words`` are counts, ``shares`` and ``contexts`` the trie's levels for pairs, then triples.
+    """
+    chance = np.where(words > 0, words * (1 - totals.unseen) / max(totals.tokens, 1), totals.unseen)
+    for share, context in zip(shares, contexts):
+        chance = share_of(share) + chance * PRIOR / (total_of(context) + PRIOR)
     return chance
 
 
@@ -145,36 +177,62 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
     """Scores of all documents (doc_id, text, held_out) as doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score and score.
 
-    A null or empty text is its end alone. The input must give the same rows in the same
-    order when read again, as files do.
+    A null or empty text is its end alone; repeated rows are counted and scored each on its own.
+    The input is read twice and must give the same rows in the same order, as files do; an error
+    is raised where it does not.
     """
-    parts = packed.part_count(docs.sparkSession)
+    parts = max(packed.part_count(docs.sparkSession), ORDER * totals.tokens // RANGE_KEYS + 1)
+    bits = context_bits(totals.tokens)
+    # Where the ranges of contexts begin and end; a context and all its followers share a range.
+    edges = np.array([(i << bits) // parts for i in range(parts + 1)], np.uint64) << text.U64(WORD_BITS)
     docs = docs.select("doc_id", "text", "held_out")
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each portion and range of keys: the keys and how often training texts have them."""
+        """For each portion and range: the keys, and how often the portion's training texts have them."""
         for number, rows in portions(batches):
-            keys, bounds = runs(text.load(rows["text"]))
+            found, bounds = tokens(text.load(rows["text"]))
             trained = ~np.repeat(rows["held_out"].to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
-            distinct, place = np.unique(keys.ravel(), return_inverse=True)
-            counts = np.bincount(place, np.tile(trained, ORDER), len(distinct)).astype(np.int32)
-            cut = packed.cuts(distinct, parts)
-            used = np.flatnonzero(np.diff(cut))
-            cells = [[packed.planes(a[cut[i] : cut[i + 1]]) for i in used] for a in (distinct, counts)]
-            yield pa.RecordBatch.from_pydict(
-                {"part": pa.array(used, pa.int32()), "portion": pa.array([number] * len(used), pa.int64()),
-                 "keys": pa.array(cells[0], pa.binary()), "counts": pa.array(cells[1], pa.binary())}
-            )
+            out = []
+            for kind, keys in ((WORDS, found), (RUNS, runs(found, bounds, bits).ravel())):
+                distinct, place = np.unique(keys, return_inverse=True)
+                counts = np.bincount(place, np.tile(trained, len(keys) // len(found)), len(distinct)).astype(np.int32)
+                cut = packed.cuts(distinct, parts) if kind == WORDS else np.searchsorted(distinct, edges)
+                for i in np.flatnonzero(np.diff(cut)):
+                    own = distinct[cut[i] : cut[i + 1]]
+                    cell = packed.planes(own) if kind == WORDS else squeeze(own - edges[i], int(edges[i + 1] - edges[i]))
+                    out.append((i, number, kind, cell, packed.planes(counts[cut[i] : cut[i + 1]])))
+            kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], ["part", "portion", "kind", "keys", "counts"])
+
+    def word_sums(keys: list[np.ndarray], counts: np.ndarray) -> list[bytes]:
+        """The sums over all portions, for each portion's words in their order."""
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)[place]
+        return [packed.planes(s) for s in np.split(sums, np.cumsum([len(k) for k in keys])[:-1])]
+
+    def run_levels(keys: list[np.ndarray], counts: np.ndarray, bound: int) -> list[bytes]:
+        """The trie's levels for each portion's pairs and triples in their order."""
+        every = np.concatenate(keys)[counts > 0]
+        counts = counts[counts > 0]
+        order = np.argsort(every, kind="stable")
+        every = every[order]
+        starts = np.flatnonzero(np.diff(every, prepend=~every[:1]))
+        sums = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else counts
+        trie = ContextTrie(every[starts], sums, WORD_BITS, bound, PRIOR)
+        return [b"".join(level.tobytes() for level in trie.look_up(k)) for k in keys]
 
     def answer(rows: pa.Table) -> pa.Table:
-        """The sums over all portions, for each portion's keys in their order."""
-        keys = [packed.from_planes(k, np.uint64) for k in rows["keys"]]
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([packed.from_planes(c, np.int32) for c in rows["counts"]]), len(distinct))
-        sums = np.split(counts.astype(np.int64)[place], np.cumsum([len(k) for k in keys])[:-1])
-        return pa.table(
-            {"portion": rows["portion"], "part": rows["part"], "sums": pa.array([packed.planes(s) for s in sums], pa.binary())}
-        )
+        part, out = rows["part"][0].as_py(), []
+        for kind in (WORDS, RUNS):
+            own = rows.filter(pc.equal(rows["kind"], kind))
+            if own.num_rows:
+                counts = np.concatenate([packed.from_planes(c, np.int32) for c in own["counts"]])
+                if kind == WORDS:
+                    cells = word_sums([packed.from_planes(k, np.uint64) for k in own["keys"]], counts)
+                else:
+                    cells = run_levels([expand(k) for k in own["keys"]], counts, int(edges[part + 1] - edges[part] >> text.U64(WORD_BITS)))
+                out.append(own.select(["portion", "part", "kind"]).append_column("answers", pa.array(cells, pa.binary())))
+        return pa.concat_tables(out)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of each portion, compressed."""
@@ -187,31 +245,41 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
             )
 
     def gather(sent: pa.Table, answers: pa.Table) -> pa.Table:
-        """Score the documents of one portion with the sums for its keys."""
+        """Score the documents of one portion with the answers to its keys."""
         own = pa.ipc.open_stream(sent["rows"][0].as_buffer()).read_all().to_batches()[0]
-        keys, bounds = runs(text.load(own["text"]))
-        sums = np.concatenate([packed.from_planes(s, np.int64) for s in answers.sort_by("part")["sums"]])
-        seen = sums[np.unique(keys.ravel(), return_inverse=True)[1]].reshape(keys.shape)
+        found, bounds = tokens(text.load(own["text"]))
+        answers = answers.sort_by("part")
+        cells = {kind: answers.filter(pc.equal(answers["kind"], kind))["answers"] for kind in (WORDS, RUNS)}
+        sums = np.concatenate([packed.from_planes(c, np.int64) for c in cells[WORDS]])
+        levels = [np.frombuffer(c.as_buffer(), np.uint8).reshape(2, -1) for c in cells[RUNS]]
+        # One more column for words without a pair or triple, whose key comes last.
+        levels = np.concatenate([*levels, np.zeros((2, 1), np.uint8)], axis=1)
+        distinct, place = np.unique(found, return_inverse=True)
+        asked, run = np.unique(np.append(runs(found, bounds, bits).ravel(), NO_RUN), return_inverse=True)
+        if len(distinct) != len(sums) or len(asked) != levels.shape[1]:
+            raise ValueError("the documents differ between two reads; write them to files first")
+        words, (shares, contexts) = sums[place], levels[:, run[:-1]].reshape(2, ORDER - 1, -1)
         n, v, length = totals.tokens, totals.words, np.diff(bounds)
         return pa.table(
             {
                 "doc_id": own["doc_id"].cast(pa.int64()),
                 "held_out": own["held_out"],
                 "n_tokens": length,
-                "n_known": text.totals((seen[0] > 0).astype(np.int64), bounds),
+                "n_known": text.totals((words > 0).astype(np.int64), bounds),
                 "train_tokens": np.full(len(length), n, np.int64),
-                "base_score": text.totals(np.log10(seen[0] + 0.5), bounds) - length * np.log10(n + 0.5 * (v + 1)),
-                "score": text.totals(np.log10(chances(keys, seen, totals)), bounds),
+                "base_score": text.totals(np.log10(words + 0.5), bounds) - length * np.log10(n + 0.5 * (v + 1)),
+                "score": text.totals(np.log10(chances(words, shares, contexts, totals)), bounds),
             }
         )
 
-    asked = docs.mapInArrow(ask, "part int, portion long, keys binary, counts binary")
-    answers = asked.groupBy("part").applyInArrow(answer, "portion long, part int, sums binary")
+    asked = docs.mapInArrow(ask, "part int, portion long, kind int, keys binary, counts binary")
+    answers = asked.groupBy("part").applyInArrow(answer, "portion long, part int, kind int, answers binary")
     sent = docs.mapInArrow(send, "portion long, rows binary")
-    return sent.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
+    scored = sent.groupBy("portion").cogroup(answers.groupBy("portion")).applyInArrow(
         gather,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
+    return in_small_batches(scored, "likelihoods")
 
 
 def document_likelihood(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,6 @@ trees over blocks of them and sends only its best documents per query.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from eventide.llm import text
-from eventide.llm.components import stored
+from eventide.llm.components import in_small_batches
 
 BEST = 50
 #: Query text that one pass over the documents serves; more queries take more passes.
@@ -41,18 +40,6 @@ IN_TERM[[*range(ord("0"), ord("9") + 1), *range(ord("A"), ord("Z") + 1), *range(
 VECTOR = "doc_id long, n long, terms array<int>, counts array<long>"
 
 
-@contextmanager
-def batches_of(spark: SparkSession, size: int) -> Iterator[None]:
-    """While inside, Spark hands at most so many bytes (or one row) to Python at once."""
-    key = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(size))
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def terms(texts: text.Texts) -> tuple[pa.Array, np.ndarray]:
     """All terms in order, A-Z in lower case, and the bounds of each text's terms."""
     inside = IN_TERM[texts.data]
@@ -217,8 +204,7 @@ def _one_pass(docs: DataFrame, items: pa.Table, k: int) -> DataFrame | None:
     asks = [i for i, q in enumerate(queries) if len(q)]
     if not asks:
         return None
-    with batches_of(spark, 16 << 20):
-        vectors = stored(docs.select("doc_id", "text").mapInArrow(counted(known), VECTOR).where("n > 0"), "term-counts")
+    vectors = in_small_batches(docs.select("doc_id", "text").mapInArrow(counted(known), VECTOR).where("n > 0"), "term-counts")
     n_docs, n_terms = vectors.agg(F.count("*"), F.sum("n")).first()
     held = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     frequency = np.zeros(len(known), np.int64)

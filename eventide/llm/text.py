@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +129,23 @@ def hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
     return lambda starts, ends: mix((total[ends] - total[starts]) * back[starts])
 
 
+#: From this length on, different texts with one sum can be built on purpose.
+LONG_BYTES = 512
+
+
+def sure_hasher(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """As ``hasher``, but long ranges get a cryptographic hash, so no texts can be made to collide."""
+    quick = hasher(data)
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        out = quick(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_BYTES):
+            out[i] = int.from_bytes(blake2b(data[starts[i] : ends[i]], digest_size=8).digest(), "little")
+        return out
+
+    return hashes
+
+
 def ngrams(hashes: np.ndarray, bounds: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all runs of ``n`` words within one document.
 

@@ -176,6 +176,53 @@ def test_language_model_keeps_rare_pairs_of_a_long_corpus(spark):
     assert got[1000].score > got[1001].score + 1
 
 
+def test_long_words_built_to_collide_are_told_apart(spark, tmp_path):
+    """Made-up words of a's and b's whose letters follow the parity of set bits, and the opposite."""
+    parity = [bin(i).count("1") % 2 for i in range(2048)]
+    twins = ["".join("ab"[p] for p in parity), "".join("ba"[p] for p in parity)]
+    spark.createDataFrame([(i, t, 0) for i, t in enumerate(twins)], "doc_id long, text string, n_tokens int").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    got = {r.doc_id: r.decoded_sha256 for r in byte_pairs.document_tokens(spark, str(tmp_path)).collect()}
+    assert got == {i: hashlib.sha256(t.encode()).hexdigest() for i, t in enumerate(twins)}
+    docs = spark.createDataFrame([(0, twins[0], False), (1, twins[1], True)], "doc_id long, text string, held_out boolean")
+    known = {r.doc_id: r.n_known for r in language_model.score(docs, language_model.train(docs)).collect()}
+    assert known == {0: 2, 1: 1}
+
+
+def plain_model_scores(docs: list[list], held: list[bool]) -> list[float]:
+    """The smoothed log10 probabilities from plain counts of words, pairs and triples."""
+    seen = [Counter(tuple(d[i - k : i + 1]) for d, h in zip(docs, held) if not h for i in range(k, len(d))) for k in range(3)]
+    after = [Counter() for _ in range(3)]
+    for k in (1, 2):
+        for run, n in seen[k].items():
+            after[k][run[:-1]] += n
+    n = seen[0].total()
+    unseen = min(max(sum(c == 1 for c in seen[0].values()) / n, 1e-6), 0.5)
+    out = []
+    for d in docs:
+        score = 0.0
+        for i in range(len(d)):
+            p = seen[0][tuple(d[i : i + 1])] * (1 - unseen) / n or unseen
+            for k in (1, 2):
+                if i >= k:
+                    run = tuple(d[i - k : i + 1])
+                    p = (seen[k][run] + language_model.PRIOR * p) / (after[k][run[:-1]] + language_model.PRIOR)
+            score += math.log10(p)
+        out.append(score)
+    return out
+
+
+def test_language_model_equals_plain_counts(spark):
+    """Up to the rounding of probabilities to eight bits, which evens out over a text."""
+    rows = spark.read.parquet(f"{odd_dir()}/documents.parquet").select("doc_id", "text").collect()
+    docs = [[*WORD.findall(lower(r.text or "")), 0] for r in rows]
+    held = [zlib.crc32(str("" if r.doc_id is None else r.doc_id).encode()) % 5 == 1 for r in rows]
+    got = language_model.document_likelihood(spark, odd_dir()).toPandas()
+    want = sorted(plain_model_scores(docs, held))
+    assert np.allclose(sorted(got.score), want, rtol=0.01, atol=0.05)
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), s) for s, n in (("a", 3000), ("b", 40), (None, 500)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -6,7 +6,8 @@ hashes, and most hashes are dropped. Documents meet items on these hashes. Aroun
 the windows that kept the hash are compared with the items' windows as text, which removes
 hash collisions and settles exactly which words stand in a benchmark passage.
 
-All of it is DataFrame functions. Documents that share no hash are read once and never shuffled.
+All of it is DataFrame functions. Only rows with shared hashes are shuffled; the texts follow where
+those rows are too many to send to every task.
 """
 
 from __future__ import annotations
@@ -130,14 +131,15 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         prints = prints.union(every_gram(texts, "row", n))
         wanted = wanted.union(every_gram(tests.where(F.col("n_words") == n), "item_id", n))
     hits = prints.join(wanted.select("size", "hash").distinct(), ["size", "hash"], "left_semi")
-    hits = hits.groupBy("row").agg(F.collect_list(F.struct("size", "first", "stop")).alias("spans"))
+    # Written first, so that Spark knows how few they are and leaves the texts where they lie.
+    hits = stored(hits.groupBy("row").agg(F.collect_list(F.struct("size", "first", "stop")).alias("spans")), "print-hits")
 
     near = texts.join(hits, "row").select("row", F.explode(window_texts("words", "spans")).alias("w")).select("row", "w.*")
     found = near.join(windows, "window").groupBy("row").agg(
         F.collect_set(F.struct("at", (F.col("at") + F.col("size")).cast("long").alias("stop"))).alias("spans"),
         F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
-    found = found.select("row", covered(F.col("spans")).alias("n_hit"), "items")
+    found = stored(found.select("row", covered(F.col("spans")).alias("n_hit"), "items"), "passages")
     return numbered.drop("plain").join(found, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),

@@ -36,7 +36,7 @@ PORTION_BYTES = 4 << 20
 HELD_KEYS = 3_000_000
 END_HASH = text.U64(1)
 #: Keys that one range of the hash may hold before there are more ranges.
-RANGE_KEYS = 4_000_000
+RANGE_KEYS = 2_000_000
 #: A pair's or triple's key: the context's hash above so many bits of the last word's.
 WORD_BITS = 20
 WORDS, RUNS = 1, 2
@@ -219,7 +219,7 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
         starts = np.flatnonzero(np.diff(every, prepend=~every[:1]))
         sums = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else counts
         trie = ContextTrie(every[starts], sums, WORD_BITS, bound, PRIOR)
-        return [b"".join(level.tobytes() for level in trie.look_up(k)) for k in keys]
+        return [packed.squash(b"".join(level.tobytes() for level in trie.look_up(k))) for k in keys]
 
     def answer(rows: pa.Table) -> pa.Table:
         part, out = rows["part"][0].as_py(), []
@@ -251,7 +251,7 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
         answers = answers.sort_by("part")
         cells = {kind: answers.filter(pc.equal(answers["kind"], kind))["answers"] for kind in (WORDS, RUNS)}
         sums = np.concatenate([packed.from_planes(c, np.int64) for c in cells[WORDS]])
-        levels = [np.frombuffer(c.as_buffer(), np.uint8).reshape(2, -1) for c in cells[RUNS]]
+        levels = [np.frombuffer(packed.unsquash(c), np.uint8).reshape(2, -1) for c in cells[RUNS]]
         # One more column for words without a pair or triple, whose key comes last.
         levels = np.concatenate([*levels, np.zeros((2, 1), np.uint8)], axis=1)
         distinct, place = np.unique(found, return_inverse=True)

@@ -48,12 +48,22 @@ def blocks(column: pa.ChunkedArray | pa.Array, dtype: type) -> list[np.ndarray]:
     return [np.frombuffer(cell.as_buffer(), dtype) for cell in column]
 
 
+def squash(data: bytes) -> bytes:
+    """Compressed bytes behind their plain length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsquash(cell: pa.BinaryScalar) -> pa.Buffer:
+    data = cell.as_buffer()
+    return pa.decompress(data.slice(8), int.from_bytes(data.slice(0, 8), "little"), "zstd")
+
+
 def planes(values: np.ndarray) -> bytes:
-    """Values as all their first bytes, then all second ones and so on, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes()
+    """Values as all their first bytes, then all second ones and so on, compressed."""
+    return squash(values.view(np.uint8).reshape(-1, values.dtype.itemsize).T.tobytes())
 
 
 def from_planes(cell: pa.BinaryScalar, dtype: type) -> np.ndarray:
     """The values that ``planes`` has written."""
-    rows = np.frombuffer(cell.as_buffer(), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
+    rows = np.frombuffer(unsquash(cell), np.uint8).reshape(np.dtype(dtype).itemsize, -1)
     return np.ascontiguousarray(rows.T).view(dtype).ravel()

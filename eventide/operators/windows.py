@@ -52,24 +52,22 @@ def trailing_count(
 ) -> DataFrame:
     """Per row, the number (or ``weight`` sum) of the key's rows with time in ``[ts - span, ts]``.
 
-    Rows with an equal time count, whatever their arrival. To keep every task bounded
-    when one key is hot, time is cut into buckets one span wide: each row is scanned in
-    its own bucket and copied, as context only, into the next bucket, so every range
-    frame sees exactly the rows it needs and a window partition holds two spans of one
-    key, never the whole key.
+    Rows with an equal time count, whatever their arrival. A row enters the count at its own
+    time and leaves it once the span is over, so one running sum answers all rows, however many
+    of them the span holds. Time is cut into buckets one span wide. A row stands in its own
+    bucket, where it cannot leave, and is copied into the next one, where it does. No task holds
+    more than two spans of a key.
     """
-    bucket = F.floor(F.unix_micros(F.col(ts)) / F.lit(span_micros)).cast("long")
+    at = F.unix_micros(F.col(ts))
     w = F.lit(1).cast("long") if weight is None else weight
-    base = df.withColumn("__tb", bucket).withColumn("__tw", w).withColumn("__own", F.lit(True))
-    ctx = base.select(*keys, ts, (F.col("__tb") + 1).alias("__tb"), "__tw").withColumn("__own", F.lit(False))
-    both = base.unionByName(ctx, allowMissingColumns=True)
-    frame = (
-        Window.partitionBy(*keys, "__tb")
-        .orderBy(F.unix_micros(F.col(ts)))
-        .rangeBetween(-span_micros, 0)
-    )
+    base = df.withColumns({"__tb": F.floor(at / F.lit(span_micros)).cast("long"), "__at": at, "__tw": w, "__own": F.lit(True)})
+    enters = F.struct(F.col("__at").alias("__at"), F.col("__tw").alias("__tw"))
+    leaves = F.struct((F.col("__at") + span_micros + 1).alias("__at"), (-F.col("__tw")).alias("__tw"))
+    before = base.select(*keys, (F.col("__tb") + 1).alias("__tb"), F.lit(False).alias("__own"), F.inline(F.array(enters, leaves)))
+    both = base.unionByName(before, allowMissingColumns=True)
+    frame = Window.partitionBy(*keys, "__tb").orderBy("__at").rangeBetween(Window.unboundedPreceding, 0)
     return (
         both.withColumn(out, F.sum("__tw").over(frame))
         .where("__own")
-        .drop("__tb", "__tw", "__own")
+        .drop("__tb", "__at", "__tw", "__own")
     )

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
 from eventide.operators import basic
+from eventide.operators.windows import trailing_count
 from eventide.sources import files
 
 
@@ -128,3 +131,14 @@ def test_occurrences_expand_in_blocks(spark):
     totals = spark.createDataFrame([("a", 37), ("b", 5)], "word string, c long")
     got = sorted(map(tuple, expand_occurrences(totals, 5, block=2).collect()))
     assert got == [("a", n) for n in range(5, 38, 5)] + [("b", 5)]
+
+
+def test_trailing_counts_of_a_busy_key(spark):
+    """Made-up rows: one key has thousands within the span, ties and rows right at its edge included."""
+    rng = random.Random(8)
+    times = [rng.randrange(12) * 500_000 for _ in range(3000)] + [10_000_000, 10_000_001, 25_000_000, -3]
+    rows = [(i, "busy" if i % 50 else None, t) for i, t in enumerate(times)]
+    df = spark.createDataFrame(rows, "id long, key string, t long").withColumn("ts", F.timestamp_micros("t"))
+    got = {r.id: r.n for r in trailing_count(df, ["key"], "ts", 5_000_000, "n").collect()}
+    by_key = {k: sorted(t for _, key, t in rows if key == k) for k in ("busy", None)}
+    assert got == {i: bisect_right(by_key[k], t) - bisect_left(by_key[k], t - 5_000_000) for i, k, t in rows}

@@ -1,18 +1,20 @@
 """Finds licence notices in documents and names their family.
 
-A paragraph is a run of lines with words. A notice may be wrapped over lines and may stand
-anywhere in its paragraph: it is found where a passage about as long as a known notice has
-most of its words, and all those that name the licence. A multinomial logistic regression
-over hashed words and word pairs, trained on variants of known notices and on ordinary
-paragraphs, must name the same family.
-
-Scanning uses DataFrame and MLlib operations only.
+Texts are cut into paragraphs and these into statements: sentences, which may be wrapped
+over lines. A multinomial logistic regression over hashed words and word pairs judges each
+whole statement that uses licensing terms: ordinary text, a known family, or a licence of
+another kind ("unknown"). The least probabilities it needs are set on licences and sentences
+that it has not learned from. A family is named only if the statement also has most words of
+one of that family's known notices; otherwise the licence is unknown, if the statement names or grants one.
+
+Everything runs as DataFrame and MLlib operations. Null and empty texts have no notices;
+repeated rows are reported each. A statement of more than 100 words is judged in windows that
+overlap by half, so a notice within an overlap is reported by both.
 """
 
 from __future__ import annotations
 
-import math
-import re
+from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
@@ -62,8 +64,34 @@ NOTICES = {
         "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
         "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details.",
         "The GNU General Public License is a free, copyleft license for software and other kinds of works.",
+        "You should have received a copy of the GNU General Public License along with this program.",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: GPL-2.0-or-later",
+        "SPDX-License-Identifier: GPL-3.0-only",
         "SPDX-License-Identifier: GPL-3.0-or-later",
     ],
+    "lgpl": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation.",
+        "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied "
+        "warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU Lesser General Public License for more "
+        "details.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
+        "SPDX-License-Identifier: LGPL-2.1-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
+        "SPDX-License-Identifier: LGPL-3.0-only",
+        "SPDX-License-Identifier: LGPL-3.0-or-later",
+    ],
+    "agpl": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation.",
+        "See the GNU Affero General Public License for more details.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+        "SPDX-License-Identifier: AGPL-3.0-only",
+        "SPDX-License-Identifier: AGPL-3.0-or-later",
+    ],
     "mpl": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
@@ -85,40 +113,90 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright under CC0 1.0.",
     ],
 }
-FAMILIES = ["unknown", *sorted(NOTICES)]
-#: Words that name a licence, the most telling ones first. A passage must have all that its notice has.
+#: Notices of licences outside those families, from which the class "unknown" is learned.
+OTHER_LICENCES = [
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License v2.0.",
+    "Licensed under the European Union Public Licence, version 1.2 only.",
+    "This package is free software; you may use it under the terms of the Artistic License 2.0.",
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it "
+    "and redistribute it freely, subject to the following restrictions.",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+    "provided that the above copyright notice and this permission notice appear in all copies.",
+    "Distributed under the Boost Software License, Version 1.0.",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+    "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+    "This source code is subject to terms and conditions of the Microsoft Public License.",
+    "This software is released under the Python Software Foundation License.",
+    "Everyone is permitted to copy and distribute verbatim or modified copies of this license document.",
+    "This software is proprietary and may be used only under the terms of a written license agreement with the owner.",
+    "Licensed under the Academic Free License version 3.0.",
+    "This database is made available under the Open Database License.",
+    "Use of this software is subject to the Business Source License 1.1 included in the LICENSE file.",
+    "SPDX-License-Identifier: EPL-2.0",
+    "SPDX-License-Identifier: Zlib",
+    "SPDX-License-Identifier: ISC",
+]
+#: Sentences with licensing terms that grant nothing.
+ORDINARY = [
+    "Copyright 2021 The Authors.",
+    "All rights reserved under copyright law.",
+    "See the LICENSE file for details.",
+    "The full text is in the file called LICENSE.",
+    "The driver lost his license after the accident.",
+    "The city raised the fee for a fishing license this year, and many people complained.",
+    "The restaurant has no license to sell wine.",
+    "He renewed the license for his dog and paid for it at the office.",
+    "The company licensed the technology to a partner abroad.",
+    "The software comes with a manual and a license key for one computer.",
+    "The band released the song after the license for the sample was paid.",
+    "Free software is popular because people may read the code, whatever the license is.",
+    "Many developers discuss which license is best for their work.",
+    "The book came out under another license, and now readers share it with their friends for free.",
+    "The game was sold under license in Japan, and people played it for years.",
+    "The album is released next week under a deal with the label, which holds the copyright.",
+    "The new version of the program is free, and a person with an old license may use it too.",
+    "You need permission from your parents to go on the trip.",
+    "The film was shown without the permission of its director.",
+    "Please write to the editor for permission to print the photo.",
+    "Smoking is not permitted in this building.",
+    "The warranty of the washing machine ends after two years.",
+    "The shop gives a warranty on every new phone that it sells.",
+    "A gnu is a large antelope that lives in Africa.",
+    "The new copyright law was debated in parliament for a year.",
+    "The publisher holds the copyright of the book.",
+    "Old songs are often in the public domain.",
+    "The police had a warrant to search the house.",
+]
+CLASSES = ["ordinary", "unknown", *sorted(NOTICES)]
+#: Words that name a licence. A statement must have all that its known notice has.
 NAMES = [
-    "apache", "mit", "bsd-style", "gnu", "mozilla", "cc", "cc0", "attribution", "attribution-sharealike",
-    "attribution-noncommercial", "unencumbered", "by-sa", "by-nc", "by",
+    "apache", "mit", "bsd-style", "gnu", "lesser", "affero", "mozilla", "cc", "cc0", "attribution", "attribution-sharealike",
+    "attribution-noncommercial", "unencumbered", "by-sa", "by-nc",
 ]
-SLOTS = 1 << 14
+#: Every licence notice uses one of these terms.
+TERMS = r"(?i)licen[sc]|copyright|copyleft|warrant|permission|permitted|redistribut|gnu|public domain"
+#: What a statement of an unknown licence must have: a capitalised name before "license", or a grant.
+GRANT = r"\p{L}\S* \p{Lu}\S* (?i:licen[sc]e)\b|(?i:SPDX-|granted|permitted to|redistribut|terms)"
+#: A sentence ends before a capital letter, with quotes, brackets or comment marks between.
+SENTENCE_END = r"[.!?][\"')\]]{0,3}\s{1,9}(?=[^\p{L}\p{N}]{0,9}\p{Lu})"
+SLOTS = 1 << 13
 VARIANTS = 40
+LONGEST = 100
 MIN_SHARED = 0.75
 
 
-def words(line: Column) -> Column:
-    """Lower-case words of a line, hyphens and inner dots kept."""
-    return F.regexp_extract_all(F.lower(line), F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
-
-
-def known_notices() -> list[tuple[int, list[str]]]:
-    """Family number and words of each known notice."""
-    word = re.compile(r"[^\W_]+(?:[-.][^\W_]+)*")
-    return [(FAMILIES.index(f), word.findall(t.lower())) for f, notices in NOTICES.items() for t in notices]
-
+@dataclass(frozen=True)
+class Scanner:
+    """A fitted classifier with the least probabilities of a licence and of a named family."""
 
-def names(notice: list[str]) -> list[str]:
-    """The words that name the licence; "by" does so only next to "cc"."""
-    return [w for w in NAMES if w in notice and (w != "by" or "cc" in notice)]
+    model: LogisticRegressionModel
+    licence: float
+    family: float
 
 
-def telling(notice: list[str]) -> list[str]:
-    """Words of which every passage with MIN_SHARED of the notice's words has one.
-
-    That is a word that names the licence, or one word more than may be missing.
-    """
-    distinct = sorted(set(notice), key=lambda w: (-len(w), w))
-    return names(notice)[:1] or distinct[: len(distinct) - math.ceil(MIN_SHARED * len(distinct)) + 1]
+def words(line: Column) -> Column:
+    """Words of a line, hyphens and inner dots kept."""
+    return F.regexp_extract_all(line, F.lit(r"[\p{L}\p{N}]+(?:[-.][\p{L}\p{N}]+)*"), F.lit(0))
 
 
 def with_terms(words: Column) -> Column:
@@ -141,100 +219,95 @@ def computed_once(**columns: Column) -> Column:
     return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """Runs of lines with words as (doc_id, paragraph, words); null and empty texts have none."""
+def statements(docs: DataFrame, *keys: str) -> DataFrame:
+    """Sentences within runs of lines with words, as the ``keys``, paragraph, passage and its lower-case words."""
     gap = r"\n(?:[^\p{L}\p{N}\n]*\n)+"
-    parts = docs.select("doc_id", F.posexplode(F.split("text", gap)).alias("paragraph", "part"))
-    return parts.select("doc_id", "paragraph", computed_once(words=words(F.col("part")))).where(F.size("words") > 0)
-
-
-def fit(docs: DataFrame, sample: int = 20_000) -> LogisticRegressionModel:
-    """Train on variants of the notices and on ordinary paragraphs of at most ``sample`` / 10 documents.
-
-    A variant lacks about a fifth of a notice's words.
+    parts = docs.select(*keys, F.posexplode(F.split("text", gap)).alias("paragraph", "part"))
+    parts = parts.select(*keys, "paragraph", F.explode(F.split("part", SENTENCE_END)).alias("sentence"))
+    parts = parts.select(*keys, "paragraph", computed_once(all=words(F.col("sentence")))).where(F.size("all") > 0)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("all") - LONGEST // 2, F.lit(1)), F.lit(LONGEST // 2))
+    parts = parts.select(*keys, "paragraph", F.explode(F.transform(starts, lambda at: F.slice("all", at, LONGEST))).alias("said"))
+    return parts.select(*keys, "paragraph", F.array_join("said", " ").alias("passage"), F.transform("said", F.lower).alias("words"))
+
+
+def known_notices(spark: SparkSession) -> DataFrame:
+    """Statements of the notices and sentences above: label, number of the text, and words."""
+    texts = [(CLASSES.index(family), text) for family, notices in NOTICES.items() for text in notices]
+    texts += [(1, text) for text in OTHER_LICENCES] + [(0, text) for text in ORDINARY]
+    rows = [(label, number, text) for number, (label, text) in enumerate(texts)]
+    return statements(spark.createDataFrame(rows, "label int, number int, text string"), "label", "number").drop("paragraph", "passage")
+
+
+def ordinary_statements(docs: DataFrame, sample: int) -> DataFrame:
+    """At most ``sample`` statements without licensing terms, from at most ``sample`` / 10 documents."""
+    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
+    ids = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 10)
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    plain = statements(texts, "doc_id").where(~F.col("passage").rlike(TERMS))
+    return plain.orderBy(F.xxhash64("words"), "words").limit(sample).select(F.lit(0).alias("label"), F.lit(False).alias("held"), "words")
+
+
+def variants(notices: DataFrame) -> DataFrame:
+    """Each notice as it is, and with about a fifth of its words lost and words of other text around it."""
+    around = F.array(*[F.lit(w) for w in sorted({w.strip(".,").lower() for text in ORDINARY[4:] for w in text.split()})])
+    change = lambda w, part: F.pmod(F.xxhash64(w, "number", "n"), F.lit(part)) == 0
+    named = lambda w: w.isin(*NAMES) | w.rlike(r"\d|licen[sc]e")
+    kept = F.filter("words", lambda w: (F.col("n") == 0) | named(w) | ~change(w, 5))
+    added = F.when(F.col("n") % 2 == 1, F.filter(around, lambda w: change(w, 20))).otherwise(F.array().cast("array<string>"))
+    every = notices.withColumn("n", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS))))
+    return every.select("label", "held", F.when(F.col("n") % 4 == 1, F.concat(added, kept)).otherwise(F.concat(kept, added)).alias("words"))
+
+
+def fit(docs: DataFrame, sample: int = 5_000) -> Scanner:
+    """Learn from variants of the notices and at most ``sample`` ordinary statements of ``docs``.
+
+    A first model leaves out every other text of ``OTHER_LICENCES`` and ``ORDINARY``. What it says of
+    those sets the least probabilities; the final model learns from all.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame(known_notices(), "label int, whole array<string>")
-    variants = known.select(
-        "label", "whole", F.explode(F.sequence(F.lit(0), F.lit(VARIANTS))).alias("n")
-    ).select(
-        "label",
-        F.filter("whole", lambda w: (F.col("n") == 0) | (F.pmod(F.xxhash64(w, "n"), F.lit(5)) > 0)).alias("words"),
-    )
-    chosen = docs.where(F.col("text").isNotNull()).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample // 10)
-    shared = F.size(F.array_intersect("words", F.array(*map(F.lit, ["licensed", "license", "copyright", "licence"]))))
-    ordinary = paragraphs(chosen).where(shared == 0).select(F.lit(0).alias("label"), "words").limit(sample)
-    rows = vectors(variants.unionByName(ordinary)).select(F.col("label").cast("double"), "features").cache()
+    held = (F.col("label") < 2) & (F.col("number") % 2 == 0)
+    known = variants(known_notices(docs.sparkSession).withColumn("held", held))
+    rows = vectors(known.unionByName(ordinary_statements(docs, sample)))
+    rows = rows.select(F.col("label").cast("double"), "held", "features").coalesce(8).cache()
+    learner = LogisticRegression(maxIter=20, regParam=1e-3, family="multinomial", standardization=False)
     try:
-        return LogisticRegression(maxIter=30, regParam=1e-3, family="multinomial", standardization=False).fit(rows)
+        judged = learner.fit(rows.where(~F.col("held"))).transform(rows.where("held"))
+        chances = vector_to_array("probability")
+        limits = judged.select("label", (1 - chances[0]).alias("licence"), F.array_max(F.slice(chances, 3, len(NOTICES))).alias("family"))
+        licence, family = limits.agg(
+            F.percentile(F.when(F.col("label") == 0, F.col("licence")), F.lit(0.95)),
+            F.percentile(F.when(F.col("label") == 1, F.col("family")), F.lit(0.95)),
+        ).first()
+        return Scanner(learner.fit(rows), max(licence, 0.5), max(family, 0.5))
     finally:
         rows.unpersist()
 
 
-def passages(text: Column) -> Column:
-    """Notices in a paragraph's words: start, length, label, words (those of the known notice) and shared.
-
-    Of passages that overlap, the one with most words of its notice counts.
-    """
-    listed = lambda found: F.array_remove(F.split(F.lit(" ".join(found)), " "), "")
-    known = F.array(
-        *[
-            F.struct(
-                F.lit(label).alias("label"), F.lit(len(notice)).alias("length"), listed(telling(notice)).alias("telling"),
-                listed(names(notice)).alias("names"), listed(dict.fromkeys(notice)).alias("words"),
-            )
-            for label, notice in known_notices()
-        ]
-    )
-
-    def passage(notice: Column, start: Column) -> Column:
-        near = F.slice(text, start, F.ceil(notice["length"] * 1.25).cast("int"))
-        own = F.filter(near, lambda w: F.array_contains(notice["words"], w))
-        named = F.size(F.array_except(notice["names"], own)) == 0
-        share = F.size(F.array_distinct(own)) / F.size(notice["words"])
-        return F.struct(
-            start.alias("start"), notice["length"].alias("length"), notice["label"].alias("label"), own.alias("words"),
-            F.when(named, share).otherwise(0.0).alias("shared"),
-        )
-
-    def of_notice(notice: Column) -> Column:
-        starts = F.filter(F.sequence(F.lit(1), F.size(text)), lambda at: F.array_contains(notice["words"], F.get(text, at - 1)))
-        return F.filter(F.transform(starts, lambda at: passage(notice, at)), lambda p: p["shared"] >= MIN_SHARED)
-
-    likely = F.filter(
-        known, lambda n: F.arrays_overlap(n["telling"], text) & (F.size(F.array_except(n["names"], text)) == 0)
-    )
-    found = F.array_sort(F.flatten(F.transform(likely, of_notice)))
-
-    def add(kept: Column, new: Column) -> Column:
-        last = F.get(kept, F.size(kept) - 1)
-        weight = lambda p: F.size(F.array_distinct(p["words"]))
-        apart = (F.size(kept) == 0) | (new["start"] >= last["start"] + last["length"] * MIN_SHARED)
-        better = (weight(new) > weight(last)) | ((weight(new) == weight(last)) & (new["shared"] >= last["shared"]))
-        return (
-            F.when(apart, F.concat(kept, F.array(new)))
-            .when(better, F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(new)))
-            .otherwise(kept)
-        )
-
-    return F.aggregate(found, F.filter(found, lambda p: F.lit(False)), add)
+def scan(docs: DataFrame, scanner: Scanner) -> DataFrame:
+    """One row per licence statement: doc_id, paragraph, family, probability, shared and passage.
 
-
-def scan(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
-    """One row per licence notice: doc_id, paragraph, family, probability, shared and passage.
-
-    ``shared`` is the share of a known notice's words that the passage has.
+    ``probability`` is that of the family, or for "unknown" that of any licence. ``shared`` is the
+    largest share of a known notice of the likeliest family that the statement has.
     """
-    hints = F.array(*[F.lit(w) for w in sorted({w for _, notice in known_notices() for w in telling(notice)})])
-    found = paragraphs(docs).where(F.arrays_overlap("words", hints)).withColumnRenamed("words", "all")
-    found = found.select("doc_id", "paragraph", "all", F.explode(passages(F.col("all"))).alias("notice"))
-    found = found.select(
-        "doc_id", "paragraph", F.array_join(F.slice("all", F.col("notice.start"), F.col("notice.length")), " ").alias("passage"),
-        "notice.label", "notice.shared", "notice.words",
-    )
-    return model.transform(vectors(found)).where(F.col("prediction") == F.col("label")).select(
-        "doc_id", "paragraph", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("label") + 1).alias("family"),
-        F.array_max(vector_to_array("probability")).alias("probability"), "shared", "passage",
+    notices = known_notices(docs.sparkSession).where("label > 1").groupBy("label").agg(F.collect_list("words").alias("notices"))
+    found = statements(docs.where(F.col("text").rlike(TERMS)), "doc_id")
+    judged = scanner.model.transform(vectors(found.where(F.col("passage").rlike(TERMS))))
+    chances = F.col("chances")
+    judged = judged.select("doc_id", "paragraph", "passage", "words", computed_once(chances=vector_to_array("probability")))
+    families = F.slice(chances, 3, len(NOTICES))
+    judged = judged.select(
+        "*", (1 - chances[0]).alias("licence"), F.array_max(families).alias("best"),
+        (F.array_position(families, F.array_max(families)) + 1).cast("int").alias("label"),
+    ).where(F.col("licence") >= scanner.licence)
+
+    def share(notice: Column) -> Column:
+        named = F.size(F.array_except(F.array_intersect(notice, F.array(*map(F.lit, NAMES))), "words")) == 0
+        return F.when(named, F.size(F.array_intersect(notice, "words")) / F.size(F.array_distinct(notice))).otherwise(0.0)
+
+    compared = judged.join(F.broadcast(notices), "label").withColumn("shared", F.array_max(F.transform("notices", share)))
+    confirmed = (F.col("best") >= scanner.family) & (F.col("shared") >= MIN_SHARED)
+    return compared.where(confirmed | F.col("passage").rlike(GRANT)).select(
+        "doc_id", "paragraph", F.when(confirmed, F.get(F.array(*map(F.lit, CLASSES)), F.col("label"))).otherwise("unknown").alias("family"),
+        F.when(confirmed, F.col("best")).otherwise(F.col("licence")).alias("probability"), "shared", "passage",
     )
 
 

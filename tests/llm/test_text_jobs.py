@@ -260,6 +260,36 @@ def test_wrapped_and_embedded_licences_are_found(spark):
     assert sorted((r.doc_id, r.family) for r in got) == want
 
 
+def test_related_and_unknown_licences_are_told_apart(spark):
+    # Made-up files with real licence names; none of these sentences is among those that the classifier learns.
+    texts = {
+        "lgpl": """This library is free software; you can redistribute it and/or
+ modify it under the terms of the GNU Lesser General Public
+ License as published by the Free Software Foundation; either
+ version 2.1 of the License, or (at your option) any later version.""",
+        "agpl": "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU Affero "
+        "General Public License as published\n * by the Free Software Foundation, either version 3 of the License. */",
+        "gpl": "Title\n\nThis tool is licensed under the GNU General Public License, version 2.",
+        "apache": "word " * 500 + "licensed under the Apache License, Version 2.0",
+    }
+    unknown = [
+        "This program is made available under the terms of the Eclipse Public License 2.0, which is on the website.",
+        "Licensed under the Open Software License version 3.0.",
+        "This file is released under the CeCILL license, version 2.1.",
+        "The package is licensed under the LaTeX Project Public License, version 1.3c.",
+    ]
+    ordinary = [
+        "A teacher needs a license to work in a public school.", "The owner refused permission, and the warranty had ended.",
+        "Her new license arrived by post.", "The museum owns the copyright of the photo.", "", "license", None,
+    ]
+    rows = [*texts.items(), *[("unknown", t) for t in unknown], *[("ordinary", t) for t in ordinary]]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    odd = spark.read.parquet(f"{odd_dir()}/documents.parquet").select("doc_id", "text")
+    got = licences.scan(docs, licences.fit(odd)).collect()
+    assert sorted((r.doc_id, r.family) for r in got) == sorted([(f, f) for f in texts] + [("unknown", "unknown")] * len(unknown))
+    assert all(0.5 <= r.probability <= 1 for r in got)
+
+
 @pytest.mark.parametrize("job,label,least", [(quality_classifier.document_quality, "quality", 0.9), (toxicity.document_toxicity, "toxic", 0.9)])
 def test_held_out_accuracy(spark, job, label, least):
     base = sf_dir("0.1")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from eventide.operators.joins import interval_join, window_join
 from eventide.operators.windows import MICROS, floor_time, plus_micros
 from eventide.plans.inputs import load
+from eventide.sources.files import parse_json
 
 SECOND = MICROS
 HOUR = 3600 * MICROS
@@ -200,20 +201,18 @@ NESTED_ORDER_SCHEMA = (
 
 
 def flatten_nested_orders(raw_json: DataFrame, col: str = "value") -> DataFrame:
-    """Parses nested order messages and flattens them; messages missing a required field
-    (transaction id, order time) are rejected with a reason, nested nulls stay null."""
-    parsed = raw_json.select(F.from_json(F.col(col), NESTED_ORDER_SCHEMA).alias("m"), F.col(col).alias("raw"))
-    flat = parsed.select(
-        "raw",
-        F.col("m.transaction_id").alias("transaction_id"),
-        F.col("m.order_time").alias("order_time"),
-        F.col("m.order_items.order_item_id").alias("order_item_id"),
-        F.col("m.order_items.price").alias("item_price"),
-        F.col("m.order_items.item_link_ids.link_id").alias("link_id"),
-        F.col("m.order_items.item_link_ids.price").alias("link_price"),
+    """Parses nested order messages and flattens them; nested nulls stay null.
+
+    Messages that do not parse or miss a required field (transaction id, order time) carry a
+    reason and their text.
+    """
+    return parse_json(raw_json, NESTED_ORDER_SCHEMA, col, required=["transaction_id", "order_time"]).select(
+        "transaction_id",
+        "order_time",
+        F.col("order_items.order_item_id").alias("order_item_id"),
+        F.col("order_items.price").alias("item_price"),
+        F.col("order_items.item_link_ids.link_id").alias("link_id"),
+        F.col("order_items.item_link_ids.price").alias("link_price"),
+        "reject_reason",
+        "rejected_text",
     )
-    reason = (
-        F.when(F.col("transaction_id").isNull(), F.lit("missing transaction_id"))
-        .when(F.col("order_time").isNull(), F.lit("missing order_time"))
-    )
-    return flat.withColumn("reject_reason", reason).drop("raw")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -25,7 +25,10 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> Dat
 def read_csv(
     spark: SparkSession, path: str, schema: str, sep: str = ",", header: bool = False, stream: bool = False
 ) -> DataFrame:
-    """Typed CSV scan, bounded or streaming; malformed rows are dropped."""
+    """Typed CSV scan, bounded or streaming, of the rows that fit the schema.
+
+    ``parse_csv`` over ``read_text`` keeps the others too, with a reason.
+    """
     reader = spark.readStream if stream else spark.read
     return reader.schema(schema).option("sep", sep).option("header", header).option("mode", "DROPMALFORMED").csv(path)
 
@@ -42,10 +45,53 @@ def declare_table(
     return d
 
 
+def with_reasons(parsed: DataFrame, text: str, reason: Column) -> DataFrame:
+    """Fields of the struct ``fields``, then ``rejected_text`` and ``reject_reason`` (null for good records)."""
+    judged = parsed.withColumn("reject_reason", reason)
+    rejected = F.when(F.col("reject_reason").isNotNull(), F.col(text)).alias("rejected_text")
+    return judged.select("fields.*", rejected, "reject_reason").drop("_corrupt")
+
+
+def parse_json(raw: DataFrame, schema: str, col: str = "value", required: Sequence[str] = ()) -> DataFrame:
+    """Every JSON record as a typed row; one that does not fit keeps its text and a reason.
+
+    A record does not fit either if one of its ``required`` fields is null. Of a record with a
+    value of another type, the fields that do fit are kept.
+    """
+    fields = F.from_json(col, f"{schema}, _corrupt STRING", {"columnNameOfCorruptRecord": "_corrupt"})
+    reason = (
+        F.when(F.col(col).isNull(), "null record")
+        .when(F.trim(col) == "", "empty record")
+        .when(F.try_parse_json(col).isNull(), "not JSON")
+        .when(F.col("fields").isNull() | F.col("fields._corrupt").isNotNull(), "a value of another type")
+    )
+    for name in required:
+        reason = reason.when(F.col(f"fields.{name}").isNull(), f"missing {name}")
+    return with_reasons(raw.select(col, fields.alias("fields")), col, reason)
+
+
+def parse_csv(lines: DataFrame, schema: str, col: str = "value", sep: str = ",") -> DataFrame:
+    """Every separated line as a typed row; one that does not fit keeps its text and a reason."""
+    options = {"columnNameOfCorruptRecord": "_corrupt", "sep": sep}
+    names = lines.sparkSession.createDataFrame([], schema).columns
+    as_text = ", ".join(f"`{name}` STRING" for name in names)
+    parsed = lines.select(
+        col,
+        F.from_csv(col, f"{schema}, _corrupt STRING", options).alias("fields"),
+        F.from_csv(col, f"{as_text}, _corrupt STRING", options).alias("texts"),
+    )
+    reason = (
+        F.when(F.col(col).isNull(), "null record")
+        .when(F.trim(col) == "", "empty record")
+        .when(F.col("texts._corrupt").isNotNull(), "another number of fields")
+        .when(F.col("fields._corrupt").isNotNull(), "a value of another type")
+    )
+    return with_reasons(parsed, col, reason)
+
+
 def ingest_json(raw: DataFrame, schema: str, col: str = "value") -> DataFrame:
-    """JSON records to typed rows; records that do not parse are dropped."""
-    parsed = raw.select(F.from_json(F.col(col), f"{schema}, _corrupt STRING", {"columnNameOfCorruptRecord": "_corrupt"}).alias("j"))
-    return parsed.where(F.col("j").isNotNull() & F.col("j._corrupt").isNull()).select("j.*").drop("_corrupt")
+    """The JSON records that fit the schema, as typed rows; ``parse_json`` keeps the others too."""
+    return parse_json(raw, schema, col).where(F.col("reject_reason").isNull()).drop("rejected_text", "reject_reason")
 
 
 def export_json(df: DataFrame, col: str = "value") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import basic
 from eventide.operators.windows import trailing_count
+from eventide.plans.orders import flatten_nested_orders
 from eventide.sources import files
 
 
@@ -36,6 +37,47 @@ def test_json_in_and_out(spark):
     assert any('"a":null' in r.value for r in out)
 
 
+def test_records_that_do_not_fit_keep_their_text_and_a_reason(spark):
+    # Made-up records, most of them broken on purpose.
+    records = ['{"a": 1, "b": "x"}', '{"a": 2', '{"a": "q", "b": "z"}', '{"b": "y"}', "[1]", " ", None]
+    parsed = files.parse_json(spark.createDataFrame([(t,) for t in records], "value STRING"), "a INT, b STRING", required=["a"])
+    assert [tuple(r) for r in parsed.collect()] == [
+        (1, "x", None, None),
+        (None, None, '{"a": 2', "not JSON"),
+        (None, "z", '{"a": "q", "b": "z"}', "a value of another type"),
+        (None, "y", '{"b": "y"}', "missing a"),
+        (None, None, "[1]", "a value of another type"),
+        (None, None, " ", "empty record"),
+        (None, None, None, "null record"),
+    ]
+    lines = ["1;a;2.5", "2;;1", '3;"a;b";1', "4;b", "x;b;1", "1;2;3;4", "", None]
+    parsed = files.parse_csv(spark.createDataFrame([(t,) for t in lines], "value STRING"), "id INT, name STRING, score DOUBLE", sep=";")
+    assert [tuple(r) for r in parsed.where("reject_reason IS NULL").collect()] == [
+        (1, "a", 2.5, None, None), (2, None, 1.0, None, None), (3, "a;b", 1.0, None, None),
+    ]
+    rejected = parsed.where("reject_reason IS NOT NULL").select("rejected_text", "reject_reason").collect()
+    assert [tuple(r) for r in rejected] == [
+        ("4;b", "another number of fields"), ("x;b;1", "a value of another type"), ("1;2;3;4", "another number of fields"),
+        ("", "empty record"), (None, "null record"),
+    ]
+
+
+def test_rejected_nested_orders_keep_their_text(spark):
+    # Made-up order messages: a paid one, an unpaid one, and three that must be rejected.
+    item = '{"order_item_id": "i", "price": 2.50, "item_link_ids": {"link_id": "l", "price": null}}'
+    messages = [
+        '{"transaction_id": "1", "order_time": "2024-03-01T00:00:00Z", "order_items": %s}' % item,
+        '{"transaction_id": "2", "order_time": "2024-03-01T00:00:00Z", "order_items": null}',
+        '{"transaction_id": "3"}', '{"order_time": "2024-03-01T00:00:00Z"}', '{"transaction_id": ',
+    ]
+    flat = flatten_nested_orders(spark.createDataFrame([(m,) for m in messages], "value STRING")).collect()
+    assert [(r.transaction_id, r.order_item_id, str(r.item_price), r.link_id, r.link_price) for r in flat[:2]] == [
+        ("1", "i", "2.50", "l", None), ("2", None, "None", None, None),
+    ]
+    assert [r.reject_reason for r in flat] == [None, None, "missing order_time", "missing transaction_id", "not JSON"]
+    assert [r.rejected_text for r in flat] == [None, None, *messages[2:]]
+
+
 def test_cells_to_rows(spark):
     cells = spark.createDataFrame(
         [("r1", "user", "1"), ("r1", "score", "4.5"), ("r2", "user", "2"), ("r2", "score", "bad"), ("r3", "user", "3")],

@@ -152,6 +152,19 @@ def test_similarity_join_equals_brute_force(spark, monkeypatch, common):
     assert Counter(map(tuple, got)) == want
 
 
+def test_shingles_of_a_larger_table_are_dealt_to_more_ranges(spark, monkeypatch):
+    """A range, which one task holds at once, keeps its size; the groups stay the same."""
+    monkeypatch.setattr(jaccard_join, "RANGE_BYTES", 4096)
+    # Made-up texts in which every second one repeats the one before with another last word.
+    docs = spark.range(200).selectExpr(
+        "id doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat('w', id div 2, 'x', i)), id) text"
+    )
+    small, large = (jaccard_join.range_count(docs.where(f"doc_id < {n}")) for n in (100, 200))
+    assert large > 1.8 * small > 10
+    got = jaccard_join.near_duplicates(docs).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i - i % 2) for i in range(200)}
+
+
 def test_language_model_counts_and_gain(spark):
     got = language_model.document_likelihood(spark, odd_dir()).toPandas()
     rows = spark.read.parquet(f"{odd_dir()}/documents.parquet").select("doc_id", "text").collect()

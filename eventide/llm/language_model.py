@@ -33,10 +33,14 @@ ORDER = 3
 PRIOR = 200.0
 #: Text handled in one go: runs of words that repeat within it are sent once.
 PORTION_BYTES = 4 << 20
+#: Every portion asks every range. With so many ranges portions are twice as large, lest questions become small and many.
+WIDE_RANGES = 512
 HELD_KEYS = 3_000_000
 END_HASH = text.U64(1)
 #: Keys that one range of the hash may hold before there are more ranges.
 RANGE_KEYS = 2_000_000
+#: Keys that a trie looks up in one go; this bounds a task's memory.
+LOOKED_UP = 1 << 18
 #: A pair's or triple's key: the context's hash above so many bits of the last word's.
 WORD_BITS = 20
 WORDS, RUNS = 1, 2
@@ -146,8 +150,13 @@ def train(docs: DataFrame) -> Totals:
     return Totals(n or 0, v, min(max(once / max(n or 0, 1), 1e-6), 0.5))
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The rows of a task in portions of about PORTION_BYTES of text, each with its number."""
+def portion_bytes(parts: int) -> int:
+    """Size of a portion's text where there are so many ranges."""
+    return PORTION_BYTES * (2 if parts >= WIDE_RANGES else 1)
+
+
+def portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The rows of a task in portions of about ``most`` bytes of text, each with its number."""
     number, held, size = TaskContext.get().partitionId() << 32, [], 0
     for batch in batches:
         at = 0
@@ -155,7 +164,7 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Record
             held.append(batch.slice(at, len(part)))
             at += len(part)
             size += pc.sum(pc.binary_length(part)).as_py() or 0
-            if size >= PORTION_BYTES:
+            if size >= most:
                 yield number, pa.Table.from_batches(held).combine_chunks().to_batches()[0]
                 number, held, size = number + 1, [], 0
     if held:
@@ -182,6 +191,7 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
     is raised where it does not.
     """
     parts = max(packed.part_count(docs.sparkSession), ORDER * totals.tokens // RANGE_KEYS + 1)
+    most = portion_bytes(parts)
     bits = context_bits(totals.tokens)
     # Where the ranges of contexts begin and end; a context and all its followers share a range.
     edges = np.array([(i << bits) // parts for i in range(parts + 1)], np.uint64) << text.U64(WORD_BITS)
@@ -189,7 +199,7 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each portion and range: the keys, and how often the portion's training texts have them."""
-        for number, rows in portions(batches):
+        for number, rows in portions(batches, most):
             found, bounds = tokens(text.load(rows["text"]))
             trained = ~np.repeat(rows["held_out"].to_numpy(zero_copy_only=False).astype(bool), np.diff(bounds))
             out = []
@@ -211,15 +221,16 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
         return [packed.planes(s) for s in np.split(sums, np.cumsum([len(k) for k in keys])[:-1])]
 
     def run_levels(keys: list[np.ndarray], counts: np.ndarray, bound: int) -> list[bytes]:
-        """The trie's levels for each portion's pairs and triples in their order."""
-        every = np.concatenate(keys)[counts > 0]
-        counts = counts[counts > 0]
-        order = np.argsort(every, kind="stable")
-        every = every[order]
-        starts = np.flatnonzero(np.diff(every, prepend=~every[:1]))
-        sums = np.add.reduceat(counts[order], starts, dtype=np.int64) if len(starts) else counts
-        trie = ContextTrie(every[starts], sums, WORD_BITS, bound, PRIOR)
-        return [packed.squash(b"".join(level.tobytes() for level in trie.look_up(k))) for k in keys]
+        """The trie's levels for each portion's pairs and triples in their order.
+
+        Portions share many keys, and each key is looked up once for all of them.
+        """
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(place, counts, len(distinct)).astype(np.int64)
+        trie = ContextTrie(distinct[sums > 0], sums[sums > 0], WORD_BITS, bound, PRIOR)
+        levels = [trie.look_up(distinct[i : i + LOOKED_UP]) for i in range(0, len(distinct), LOOKED_UP)]
+        levels = np.concatenate(levels, axis=1)[:, place]
+        return [packed.squash(own.tobytes()) for own in np.split(levels, np.cumsum([len(k) for k in keys])[:-1], axis=1)]
 
     def answer(rows: pa.Table) -> pa.Table:
         part, out = rows["part"][0].as_py(), []
@@ -236,7 +247,7 @@ def score(docs: DataFrame, totals: Totals) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows of each portion, compressed."""
-        for number, rows in portions(batches):
+        for number, rows in portions(batches, most):
             out = pa.BufferOutputStream()
             with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(rows)

@@ -236,6 +236,15 @@ def test_language_model_equals_plain_counts(spark):
     assert np.allclose(sorted(got.score), want, rtol=0.01, atol=0.05)
 
 
+def test_language_model_asks_many_ranges_in_larger_portions(spark, monkeypatch):
+    assert language_model.portion_bytes(2000) > language_model.portion_bytes(8)
+    few = language_model.document_likelihood(spark, odd_dir()).toPandas().score
+    monkeypatch.setattr(language_model, "RANGE_KEYS", 2000)
+    monkeypatch.setattr(language_model, "LOOKED_UP", 100)
+    many = language_model.document_likelihood(spark, odd_dir()).toPandas().score
+    assert np.allclose(sorted(few), sorted(many))
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 7)), s) for s, n in (("a", 3000), ("b", 40), (None, 500)) for i in range(n)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

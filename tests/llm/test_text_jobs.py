@@ -238,10 +238,14 @@ def test_language_model_equals_plain_counts(spark):
 
 def test_language_model_asks_many_ranges_in_larger_portions(spark, monkeypatch):
     assert language_model.portion_bytes(2000) > language_model.portion_bytes(8)
-    few = language_model.document_likelihood(spark, odd_dir()).toPandas().score
+    # Made-up texts that share many pairs and triples of words.
+    words = "concat_ws(' ', transform(sequence(1, 40), i -> concat('w', (id * i) % 17)))"
+    docs = spark.range(300).selectExpr("id doc_id", f"{words} text", "id % 5 = 1 held_out")
+    totals = language_model.train(docs)
+    few = language_model.score(docs, totals).toPandas().score
     monkeypatch.setattr(language_model, "RANGE_KEYS", 2000)
-    monkeypatch.setattr(language_model, "LOOKED_UP", 100)
-    many = language_model.document_likelihood(spark, odd_dir()).toPandas().score
+    monkeypatch.setattr(language_model, "LOOKED_UP", 10)
+    many = language_model.score(docs, totals).toPandas().score
     assert np.allclose(sorted(few), sorted(many))
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import cars, devices, fraud, ml, orders, payments, recommend, sequences, traffic, words
+from eventide.plans import (
+    cars, devices, fraud, ml, online_clicks, orders, payments, recommend, sequences, traffic, words,
+)
 from tests.conftest import assert_matches_sql, odd_dir
 
 JOBS = [
@@ -33,7 +35,7 @@ JOBS = [
     recommend.monthly_hot_products, recommend.top_rated_products, recommend.trending_products,
     recommend.item_similarity, recommend.item_neighbors, recommend.recommend_candidates,
     recommend.rerank_candidates, recommend.user_rating_history, ml.impression_kmeans, ml.click_feature_scaling,
-    ml.online_click_prediction,
+    online_clicks.online_click_prediction,
 ]
 
 

@@ -6,11 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.operators.scan import Running, running
 from eventide.operators.windows import MICROS
 from eventide.plans.inputs import load
 from eventide.session import scratch_path
-from eventide.sources.sinks import publish
+from eventide.sources.sinks import publish, staged
 
 MINUTE = 60 * MICROS
 # Largest number of a user's items paired within one join task; bigger histories are
@@ -304,7 +303,8 @@ def co_rated_pairs(pairs: DataFrame, chunk_items: int = PAIR_CHUNK_ITEMS) -> Dat
 
     Each user's items are cut into ``ceil(items / chunk_items)`` chunks by item hash and
     the self-join runs per (user, chunk, chunk), so a heavy user's pairs spread over
-    many tasks; the per-pair counts are combined map-side before the shuffle.
+    many tasks; the per-pair counts are combined map-side before the shuffle. A pair is
+    counted in one order and returned in both.
     """
     per_user = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
     p = pairs.join(per_user, "user_id").withColumn(
@@ -318,8 +318,10 @@ def co_rated_pairs(pairs: DataFrame, chunk_items: int = PAIR_CHUNK_ITEMS) -> Dat
         "user_id", F.col("product_id").alias("j"), F.col("own").alias("cb"),
         F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("ca"),
     )
-    joined = left.join(right, ["user_id", "ca", "cb"]).where(F.col("i") != F.col("j"))
-    return joined.groupBy("i", "j").agg(F.count(F.lit(1)).alias("co_users"))
+    joined = left.join(right, ["user_id", "ca", "cb"]).where(F.col("i") < F.col("j"))
+    counted = joined.groupBy("i", "j").agg(F.count(F.lit(1)).alias("co_users"))
+    both = F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j")))
+    return counted.select(F.explode(both).alias("pair"), "co_users").select("pair.i", "pair.j", "co_users")
 
 
 def similarity_table(ratings: DataFrame) -> DataFrame:
@@ -388,44 +390,54 @@ FROM s GROUP BY i
 """
 
 
-def _history_sizes(ratings: DataFrame) -> DataFrame:
-    """Per (user, time): the user's rating rows with ``rated_at <= time``."""
-    per_time = ratings.groupBy("user_id", "rated_at").agg(F.count(F.lit(1)).alias("c"))
-    d = running(
-        per_time, ["user_id"], ["rated_at"], F.floor(F.col("rated_at") / F.lit(86400)).cast("long"),
-        [Running("h", "sum", F.col("c"))],
-    )
-    return d.select("user_id", "rated_at", "h")
+def candidate_lists(ratings: DataFrame, neighbors: DataFrame, n: int = 10) -> DataFrame:
+    """Per different (user, product, time): its number of rows ``m``, and the ``n`` products
+    most similar to the rated one that the user has not rated at or before that time.
+
+    The first few neighbours are enough for most ratings. Those whose user knows too many of
+    them look again, each time at four times as many, so little more is read than is needed.
+    """
+    events = staged(ratings.groupBy("user_id", "product_id", "rated_at").agg(F.count(F.lit(1)).alias("m")), "rating-events")
+    pending, history, size, found = events, events.drop("m"), 2 * n, None
+    so_far = Window.partitionBy("user_id").orderBy("rated_at")  # includes ratings of the same time
+    while True:
+        first = neighbors.select(
+            "product_id",
+            F.slice("neighbor_ids", 1, size).alias("ids"),
+            F.slice("similarities", 1, size).alias("sims"),
+            (F.size("neighbor_ids") <= size).alias("all"),
+        )
+        rows = pending.join(first, "product_id").unionByName(history, allowMissingColumns=True)
+        rows = rows.withColumn("seen", F.collect_set("product_id").over(so_far)).where(F.col("ids").isNotNull())
+        rows = rows.withColumn("new", F.slice(F.array_except("ids", "seen"), 1, n))
+        looked = staged(rows.select(
+            "user_id", "product_id", "rated_at", "m",
+            (F.col("all") | (F.size("new") == n)).alias("done"),
+            F.col("new").alias("candidate_ids"),
+            F.transform("new", lambda c: F.element_at("sims", F.array_position("ids", c).cast("int"))).alias("similarities"),
+        ), "candidates")
+        done = looked.where("done").drop("done")
+        found = done if found is None else found.unionByName(done)
+        pending = looked.where(~F.col("done")).select(*events.columns)
+        if pending.isEmpty():
+            return found
+        history = history.join(pending.select("user_id").distinct(), "user_id", "left_semi")
+        size *= 4
 
 
 def candidates_for(ratings: DataFrame, sim: DataFrame, n: int = 10) -> DataFrame:
     """For each rating, the ``n`` most similar products to the rated one that the user
-    has not rated at or before that time.
-
-    At most ``h`` neighbours are excluded for a user with ``h`` ratings so far, so the
-    answer lies within the first ``n + h`` neighbours: only those are joined. Repeated
-    rating rows are computed once and repeated at the end.
-    """
-    events = ratings.groupBy("user_id", "product_id", "rated_at").agg(F.count(F.lit(1)).alias("m"))
-    events = events.join(_history_sizes(ratings), ["user_id", "rated_at"])
-    ranked = sim.withColumn(
-        "nr",
-        F.row_number().over(Window.partitionBy("product_id").orderBy(F.col("similarity").desc(), "other_product_id")),
+    has not rated at or before that time. Repeated rating rows are computed once and
+    repeated at the end."""
+    lists = candidate_lists(ratings, staged(neighbor_lists(sim), "neighbors"), n)
+    copies = lists.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("m").cast("int"))))
+    top = copies.select(
+        "user_id", "product_id", "rated_at", "similarities", F.posexplode("candidate_ids").alias("at", "candidate_id")
     )
-    cand = events.join(ranked, "product_id").where(F.col("nr") <= F.col("h") + n)
-    first_seen = ratings.groupBy("user_id", F.col("product_id").alias("other_product_id")).agg(
-        F.min("rated_at").alias("seen_at")
-    )
-    cand = cand.join(first_seen, ["user_id", "other_product_id"], "left").where(
-        F.col("seen_at").isNull() | (F.col("seen_at") > F.col("rated_at"))
-    )
-    w = Window.partitionBy("user_id", "product_id", "rated_at").orderBy(F.col("similarity").desc(), "other_product_id")
-    top = cand.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return top.select(
-        "user_id", "product_id", "rated_at", "rank",
-        F.col("other_product_id").alias("candidate_id"), "similarity",
-        F.explode(F.array_repeat(F.lit(1), F.col("m").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        "user_id", "product_id", "rated_at", (F.col("at") + 1).alias("rank"), "candidate_id",
+        F.get("similarities", F.col("at")).alias("similarity"),
+    )
 
 
 def recommend_candidates(spark: SparkSession, base: str) -> DataFrame:

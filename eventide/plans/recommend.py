@@ -3,6 +3,10 @@ popularity statistics, item-based collaborative filtering and online re-ranking.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,10 @@ MINUTE = 60 * MICROS
 # Largest number of a user's items paired within one join task; bigger histories are
 # split into chunks so one heavy user's pairs spread over several tasks.
 PAIR_CHUNK_ITEMS = 1024
+# Ratings whose users are scored together in one task; each such task reads all neighbour lists.
+SCORED_RATINGS = 1 << 19
+# Past ratings that are weighed in one go.
+WEIGHED = 1 << 20
 
 
 def _ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -464,36 +472,109 @@ WHERE c.rank <= 10
 """
 
 
+class _Histories:
+    """Past ratings of some users, and the candidates to be scored against them."""
+
+    def __init__(self, past: pa.Table, asked: pa.Table):
+        n = len(past)
+        columns = [np.concatenate([past[c].to_numpy(), asked[c].to_numpy()]) for c in ("user_id", "rated_at")]
+        user, time = (np.unique(c, return_inverse=True)[1] for c in columns)
+        place = user * (time.max(initial=0) + 1) + time
+        order = np.argsort(place[:n], kind="stable")
+        self.score = past["score"].to_numpy()[order]
+        self.products, product = np.unique(past["product_id"].to_numpy(), return_inverse=True)
+        self.product = product[order]
+        # The past of each rating is one range of rows.
+        self.start = np.searchsorted(user[:n][order], user[n:], "left")
+        self.end = np.searchsorted(place[:n][order], place[n:], "right")
+        lists = asked["candidate_ids"].combine_chunks()
+        self.sizes = lists.value_lengths().to_numpy()
+        candidates = lists.flatten().to_numpy()
+        self.by_candidate = np.argsort(candidates, kind="stable")
+        self.candidates = candidates[self.by_candidate]
+        self.owner = np.repeat(np.arange(len(asked)), self.sizes)
+        self.sums = np.zeros(len(candidates))
+
+    def weigh(self, candidate: int, others: np.ndarray, similarities: np.ndarray) -> None:
+        """Adds up score times similarity over the past of each rating with this candidate."""
+        low, high = np.searchsorted(self.candidates, [candidate, candidate + 1])
+        rows = self.by_candidate[low:high]
+        rows = rows[self.end[self.owner[rows]] > self.start[self.owner[rows]]]
+        if len(rows) == 0:
+            return
+        weight = np.zeros(len(self.products))
+        at = np.minimum(np.searchsorted(self.products, others), len(self.products) - 1)
+        known = self.products[at] == others
+        weight[at[known]] = similarities[known]
+        start = self.start[self.owner[rows]]
+        size = self.end[self.owner[rows]] - start
+        part = np.cumsum(size) // WEIGHED
+        for cut in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(part)) + 1):
+            offset = np.cumsum(size[cut]) - size[cut]
+            past = np.repeat(start[cut] - offset, size[cut]) + np.arange(size[cut].sum())
+            self.sums[rows[cut]] = np.add.reduceat(self.score[past] * weight[self.product[past]], offset)
+
+    def scores(self) -> pa.Array:
+        """A list of scores for each rating, null without a past."""
+        size = self.end - self.start
+        liked = np.concatenate([[0], np.cumsum(~(self.score <= 3))])
+        high = liked[self.end] - liked[self.start]
+        balance = np.log1p(high) - np.log1p(size - high)
+        values = self.sums / np.maximum(size, 1)[self.owner] + balance[self.owner]
+        offsets = pa.array(np.concatenate([[0], np.cumsum(self.sizes)]).astype(np.int32))
+        return pa.ListArray.from_arrays(offsets, pa.array(values), mask=pa.array(size == 0))
+
+
+def _score_histories(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Scores the candidates of some users; neighbour lists come last and are read one by one."""
+    past, asked, held = [], [], None
+    for batch in batches:
+        lists = batch.filter(batch["neighbor_ids"].is_valid())
+        if held is None:
+            past.append(batch.filter(batch["score"].is_valid()).select(["user_id", "product_id", "rated_at", "score"]))
+            asked.append(batch.filter(batch["m"].is_valid()).select(["user_id", "product_id", "rated_at", "m", "candidate_ids"]))
+            if len(lists):
+                asked = pa.Table.from_batches(asked)
+                held = _Histories(pa.Table.from_batches(past), asked)
+                past = None
+        for product, others, sims in zip(lists["product_id"].to_pylist(), lists["neighbor_ids"], lists["similarities"]):
+            held.weigh(product, others.values.to_numpy(), sims.values.to_numpy())
+    if held is not None:
+        yield from asked.append_column("scores", held.scores()).to_batches(max_chunksize=10_000)
+
+
 def rerank(ratings: DataFrame, sim: DataFrame, n: int = 10) -> DataFrame:
     """Scores each candidate of each rating against the user's history so far:
     ``mean(score * sim(candidate, item)) + ln(1 + high) - ln(1 + low)`` with a missing
-    similarity counted as 0, then ranks the rating's candidates by score."""
-    cand = candidates_for(ratings, sim, n).select("user_id", "product_id", "rated_at", "candidate_id").distinct()
-    history = ratings.where(F.col("score").isNotNull()).select(
-        "user_id", F.col("product_id").alias("p"), F.col("rated_at").alias("t"), "score"
-    )
-    pairs = cand.join(history, "user_id").where(F.col("t") <= F.col("rated_at"))
-    s = sim.select(F.col("product_id").alias("candidate_id"), F.col("other_product_id").alias("p"), "similarity")
-    pairs = pairs.join(s, ["candidate_id", "p"], "left")
-    scored = pairs.groupBy("user_id", "product_id", "rated_at", "candidate_id").agg(
-        F.avg(F.col("score") * F.coalesce(F.col("similarity"), F.lit(0.0))).alias("m"),
-        F.count(F.when(F.col("score") > 3, 1)).alias("high"),
-        F.count(F.when(F.col("score") <= 3, 1)).alias("low"),
-    ).select(
-        "user_id", "product_id", "rated_at", "candidate_id",
-        (F.col("m") + F.log(1 + F.col("high").cast("double")) - F.log(1 + F.col("low").cast("double"))).alias("score"),
+    similarity counted as 0, then ranks the rating's candidates by score.
+
+    Users are dealt to tasks with their ratings and candidates. Each task reads the
+    neighbour lists once, so no pair of a candidate and a past rating is ever shuffled.
+    """
+    spark = ratings.sparkSession
+    neighbors = staged(neighbor_lists(sim), "neighbors")
+    asked = candidate_lists(ratings, neighbors, n).drop("similarities")
+    tasks = max(spark.sparkContext.defaultParallelism, ratings.count() // SCORED_RATINGS + 1)
+    of_user = F.pmod(F.xxhash64("user_id"), F.lit(tasks)).cast("int")
+    history = ratings.where(F.col("score").isNotNull()).withColumn("task", of_user)
+    lists = neighbors.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    rows = history.unionByName(asked.withColumn("task", of_user), allowMissingColumns=True)
+    rows = rows.unionByName(lists, allowMissingColumns=True).repartitionById(tasks, "task")
+    rows = rows.sortWithinPartitions(F.col("neighbor_ids").isNotNull()).drop("task")
+    scored = rows.mapInArrow(
+        _score_histories,
+        "user_id long, product_id long, rated_at long, m long, candidate_ids array<long>, scores array<double>",
     )
     # Scores equal in exact arithmetic can differ in the last bits depending on summation
     # order; ranking on the score rounded to 1e-9 breaks such ties by candidate id.
-    w = Window.partitionBy("user_id", "product_id", "rated_at").orderBy(
-        F.round("score", 9).desc(), "candidate_id"
+    ranked = F.sort_array(F.zip_with(
+        "candidate_ids", "scores",
+        lambda c, s: F.struct((-F.round(s, 9)).alias("by"), c.alias("candidate_id"), s.alias("score")),
+    ))
+    copies = scored.where(F.col("scores").isNotNull()).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("m").cast("int"))))
+    return copies.select("user_id", "product_id", "rated_at", F.posexplode(ranked).alias("at", "c")).select(
+        "user_id", "product_id", "rated_at", "c.candidate_id", "c.score", (F.col("at") + 1).alias("new_rank")
     )
-    ranked = scored.withColumn("new_rank", F.row_number().over(w).cast("int"))
-    copies = ratings.groupBy("user_id", "product_id", "rated_at").agg(F.count(F.lit(1)).alias("m"))
-    return ranked.join(copies, ["user_id", "product_id", "rated_at"]).select(
-        "user_id", "product_id", "rated_at", "candidate_id", "score", "new_rank",
-        F.explode(F.array_repeat(F.lit(1), F.col("m").cast("int"))).alias("_copy"),
-    ).drop("_copy")
 
 
 def rerank_candidates(spark: SparkSession, base: str, output_path: str | None = None) -> DataFrame:

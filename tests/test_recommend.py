@@ -44,3 +44,23 @@ def test_candidates_are_the_nearest_products_not_yet_rated(spark, n):
     assert all(r["similarity"] == pytest.approx(sim[r["product_id"]][r["candidate_id"]]) for r in found)
     # Neighbours are not joined with each user's past ratings.
     assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("weighed", [7, 1 << 20])
+def test_scores_weigh_the_whole_past_without_joining_it(spark, monkeypatch, weighed):
+    monkeypatch.setattr(recommend, "SCORED_RATINGS", 50)
+    monkeypatch.setattr(recommend, "WEIGHED", weighed)
+    rows = _ratings(6)
+    ratings, sim = spark.createDataFrame(rows, SCHEMA), _similar(rows)
+    want = []
+    for u, p, _, t in rows:
+        past = [(q, s) for v, q, s, at in rows if v == u and at <= t and s is not None]
+        if not past:
+            continue
+        balance = math.log(1 + sum(s > 3 for _, s in past)) - math.log(1 + sum(s <= 3 for _, s in past))
+        scores = {c: sum(s * sim[c].get(q, 0.0) for q, s in past) / len(past) + balance for c in _candidates(rows, sim, u, p, t, 10)}
+        ranked = sorted(scores, key=lambda c: (-round(scores[c], 9), c))
+        want += [(u, p, t, c, i + 1, round(scores[c], 7)) for i, c in enumerate(ranked)]
+    got = recommend.rerank(ratings, recommend.similarity_table(ratings))
+    assert sorted((*r[:4], r["new_rank"], round(r["score"], 7)) for r in got.collect()) == sorted(want)
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -165,6 +166,39 @@ def test_shingles_of_a_larger_table_are_dealt_to_more_ranges(spark, monkeypatch)
     assert {(r.doc_id, r.component_id) for r in got} == {(i, i - i % 2) for i in range(200)}
 
 
+def test_common_shingles_beyond_the_broadcast_ones_yield_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MOST_COMMON", 4)
+    rows, stored = {}, jaccard_join.stored
+
+    def counted(frame, name):
+        rows[name] = (table := stored(frame, name)).count()
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    # Made-up near copies of one text: each has another last word. Two more are copies of each other only.
+    docs = spark.range(202).selectExpr(
+        "id doc_id", "concat_ws(' ', transform(sequence(1, 60), i -> concat(if(id < 200, 'w', 'v'), i)), id) text"
+    )
+    got = jaccard_join.near_duplicates(docs).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, 0 if i < 200 else 200) for i in range(202)}
+    assert rows["pairs"] == 1  # not one for each two of the 200
+
+
+def test_blocks_of_long_texts_need_little_more_than_their_sets(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMPARED", 1 << 16, raising=False)
+    rng = np.random.default_rng(5)
+    base = rng.integers(0, 1 << 63, 50_000).astype(np.uint64) * np.uint64(2)
+    # Made-up sets: the first 30 differ in 1 % of their shingles, the others have nothing in common.
+    sets = [np.where(rng.random(50_000) < 0.01, base + np.uint64(1), base) if i < 30 else base + np.uint64(2 * i) for i in range(40)]
+    table = pa.table({"class": list(range(40)), "set": [np.sort(s).tobytes() for s in sets]})
+    tracemalloc.start()
+    links = jaccard_join.block_links(table, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(links) == 29 and set(links["a"].to_pylist() + links["b"].to_pylist()) == set(range(30))
+    assert peak < table.nbytes
+
+
 def test_language_model_counts_and_gain(spark):
     got = language_model.document_likelihood(spark, odd_dir()).toPandas()
     rows = spark.read.parquet(f"{odd_dir()}/documents.parquet").select("doc_id", "text").collect()

@@ -49,7 +49,7 @@ def chunks(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
 def cut(texts: text.Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Chunks as rows of CHUNK bytes, filled up with zeros behind the text's end."""
     at = starts[:, None] + np.arange(CHUNK)
-    rows = np.append(texts.data, np.uint8(0))[np.minimum(at, len(texts.data))]
+    rows = texts.data.take(at, mode="clip") if len(texts.data) else np.zeros(at.shape, np.uint8)
     rows[at >= ends[:, None]] = 0
     return rows
 

@@ -94,11 +94,18 @@ def statistics(texts: text.Texts) -> tuple[np.ndarray, np.ndarray]:
     return counts, features
 
 
-def fit(texts: pa.Array, good: np.ndarray) -> boosting.Trees:
-    """Trees for the chance that a text is of good quality."""
-    features = [statistics(text.load(part))[1] for part in text.slices(texts)]
-    x = np.concatenate(features) if features else np.zeros((0, len(FEATURES)))
-    return boosting.fit(x, good, FALLING)
+def features(column: str) -> Column:
+    """The features of each text, as an array."""
+    kind = pa.list_(pa.float64())
+
+    def listed(texts: text.Texts) -> pa.Array:
+        return pa.array(list(statistics(texts)[1]), kind)
+
+    @F.arrow_udf("array<double>")
+    def found(texts: pa.Array) -> pa.Array:
+        return text.by_slice(texts, listed, kind)
+
+    return found(column)
 
 
 def judge(column: Column | str, model: boosting.Trees) -> Column:
@@ -128,8 +135,13 @@ def judge(column: Column | str, model: boosting.Trees) -> Column:
 
 
 def fit_on(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> boosting.Trees:
-    """Fit to at most ``sample`` labelled documents; every fifth fold is left for testing."""
-    return fit(*samples.labelled_texts(docs, labels, "quality", samples.fold("doc_id", 5) != 0, sample))
+    """Trees for the chance that a text is of good quality.
+
+    They are fitted to at most ``sample`` labelled documents; every fifth fold is left for testing.
+    """
+    use = samples.fold("doc_id", 5) != 0
+    found, good = samples.labelled_texts(docs, labels, "quality", use, sample, features)
+    return boosting.fit(found.flatten().to_numpy().reshape(-1, len(FEATURES)), good, FALLING)
 
 
 def document_quality_rules(spark: SparkSession, base: str) -> DataFrame:

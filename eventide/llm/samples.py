@@ -7,6 +7,8 @@ parameter, so the driver never holds more than that many texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,12 +25,13 @@ def fold(doc_id: Column | str, folds: int) -> Column:
 
 
 def labelled_texts(
-    docs: DataFrame, labels: DataFrame, label: str, use: Column, limit: int
+    docs: DataFrame, labels: DataFrame, label: str, use: Column, limit: int, seen: Callable[[str], Column] = F.col
 ) -> tuple[pa.Array, np.ndarray]:
     """At most ``limit`` texts with a known 0/1 label where ``use`` holds on the label row.
 
     Repeated label rows count once (as 1 if any says so); of repeated documents, one text
-    is kept. Rows with null ids, texts or labels are left out.
+    is kept. Rows with null ids, texts or labels are left out. With ``seen``, only what it
+    makes of each text is returned, so the texts stay where they are.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull() & use)
@@ -43,7 +46,7 @@ def labelled_texts(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id")
         .agg(F.min(F.struct("text", "y")).alias("r"))
-        .select("doc_id", "r.text", "r.y")
+        .select("doc_id", seen("r.text").alias("text"), "r.y")
         .toArrow()
         .sort_by("doc_id")
     )

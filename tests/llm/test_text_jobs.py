@@ -199,6 +199,20 @@ def test_blocks_of_long_texts_need_little_more_than_their_sets(monkeypatch):
     assert peak < table.nbytes
 
 
+def test_shingles_of_many_texts_take_little_memory(monkeypatch):
+    monkeypatch.setattr(text, "_powers", {})
+    # Made-up texts, together longer than what is hashed in one go.
+    texts = [" ".join(f"w{i * j % 977}" for j in range(800)) for i in range(300)]
+    column = text.load(pa.array(texts))
+    tracemalloc.start()
+    sizes = [len(s) for s in jaccard_join.shingles(column, 5)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    words = [t.split() for t in texts]
+    assert sizes == [len({tuple(w[i : i + 5]) for i in range(len(w) - 4)}) for w in words]
+    assert peak < 12 * len(column.data)
+
+
 def test_language_model_counts_and_gain(spark):
     got = language_model.document_likelihood(spark, odd_dir()).toPandas()
     rows = spark.read.parquet(f"{odd_dir()}/documents.parquet").select("doc_id", "text").collect()
